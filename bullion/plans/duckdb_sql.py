@@ -329,16 +329,6 @@ SELECT currency, year, n_days, n_weekdays,
 FROM y""",
 )
 
-SILVER_PARTITION_COUNTS_SQL = _with(
-    _SILVER_CTES,
-    """SELECT year, count(*) AS n_rows,
-       count(*) FILTER (WHERE ingestion_type = 'stream' AND source = 'gold_api') AS n_stream,
-       count(*) FILTER (WHERE NOT (ingestion_type = 'stream' AND source = 'gold_api') OR ingestion_type IS NULL OR source IS NULL) AS n_batch,
-       count(*) FILTER (WHERE currency IS NULL) AS n_null_currency,
-       min(event_date) AS first_date, max(event_date) AS last_date
-FROM silver GROUP BY year""",
-)
-
 CURRENT_PRICE_SQL = _with(
     _STREAM_TICK_CTES,
     """, cand AS (
