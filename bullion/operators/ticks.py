@@ -132,3 +132,35 @@ def collapsed_ticks(tick_obs: DataFrame) -> DataFrame:
     valid = tick_obs.where(valid_observation())
     groups = valid.groupBy("event_date", "gold_price", "currency").agg(F.count("*").alias("n_ticks"))
     return groups.where(F.col("n_ticks") >= 2)
+
+
+def spike_alerts(ticks: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Ticks whose price moved more than ``threshold`` from the currency's previous tick.
+
+    Ticks (``currency, quoted_at, price``, distinct) are ordered by quote time,
+    then price. The predecessor is found within UTC-day buckets with ``lag``;
+    the first tick of a day takes the last tick of the latest earlier day from
+    a per-day summary, so no window holds more than one currency-day.
+    """
+    dated = ticks.withColumn("_day", utc_date("quoted_at"))
+    in_day = Window.partitionBy("currency", "_day").orderBy("quoted_at", "price")
+    with_prev = dated.withColumn("_prev", F.lag(F.struct("quoted_at", "price")).over(in_day))
+    day_last = dated.groupBy("currency", "_day").agg(F.max(F.struct("quoted_at", "price")).alias("_last"))
+    carried = day_last.select(
+        "currency",
+        "_day",
+        F.lag("_last").over(Window.partitionBy("currency").orderBy("_day")).alias("_carried"),
+    )
+    joined = with_prev.join(carried, ["currency", "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_carried"))
+    paired = joined.select(
+        "currency",
+        "quoted_at",
+        "price",
+        prev["quoted_at"].alias("prev_quoted_at"),
+        prev["price"].alias("prev_price"),
+    )
+    jump = F.col("price") / F.col("prev_price") - 1
+    return paired.where(F.col("prev_price").isNotNull() & (F.abs(jump) > threshold)).select(
+        "currency", "quoted_at", "price", "prev_quoted_at", "prev_price", (jump * 100).alias("jump_pct")
+    )

@@ -68,7 +68,7 @@ def late_arrivals(messages: DataFrame, max_delay: int = 3600) -> DataFrame:
         "currency",
         "quoted_at",
         "msg_ts",
-        F.floor(delay_micros() / 1_000_000).cast("bigint").alias("delay_seconds"),
+        (delay_micros() / 1_000_000).cast("bigint").alias("delay_seconds"),
     )
 
 
