@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.functions.quotes import quote_currency, quote_price, quote_time_text, parse_quote
-from bullion.functions.stamps import DEFAULT_RUN_TS
+from bullion.functions.stamps import DEFAULT_RUN_TS, SECOND_RUN_TS
 from bullion.operators import refine, star
 from bullion.operators.ticks import spike_alerts
 from bullion.plans import inputs
 from bullion.plans.warehouse import SILVER_SCHEMA, read_silver
-from bullion.session import fresh_path
+from bullion.session import fresh_path, materialize
 from bullion.sources import sinks
 from bullion.sources.ticks import parse_tick_files
 from bullion.streaming import continuous, landing
-from bullion.streaming.sources import drain, read_tick_file_dump, read_topic_dump
+from bullion.streaming.publish import append_to_topic_folder, encode_ticks, land_one_file_each, send_to_topic
+from bullion.streaming.sources import read_tick_file_dump, read_topic_dump
 
 
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -220,3 +221,56 @@ def refresh_warehouse(
         ("fact_gold_price", spark.table("fact_gold_price").count()),
     ]
     return spark.createDataFrame(counts, "object_name STRING, n_rows BIGINT")
+
+
+def publish_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    kafka_options: dict[str, str] | None = None,
+    topic_folder: str | None = None,
+) -> DataFrame:
+    """Encode every raw-zone tick as a topic message and send it.
+
+    With ``kafka_options`` the messages go to Kafka; otherwise they are
+    appended to a topic-dump folder. Fails, sending nothing, when a tick file
+    is corrupt. Returns the messages (``path, value``).
+    """
+    messages = encode_ticks(inputs.file_ticks(spark, data_dir))
+    staged = materialize(messages, "publish", "messages")
+    if kafka_options:
+        send_to_topic(staged, kafka_options)
+    else:
+        append_to_topic_folder(staged, topic_folder or fresh_path(spark, "topic"))
+    return staged
+
+
+def legacy_one_file_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land each decodable topic record as its own indented JSON file; return the files written."""
+    folder = root or fresh_path(spark, "legacy_landing", "stream_data")
+    records = landing.split_records(inputs.load_table(spark, data_dir, "quote_messages")).where("is_quote")
+    written = land_one_file_each(records.select("msg_partition", "msg_offset", "msg_ts", "payload"), folder)
+    return materialize(written, "legacy_landing", "files")
+
+
+def silver_snapshot_isolation(
+    spark: SparkSession,
+    data_dir: str,
+    run_ts1: datetime | str = DEFAULT_RUN_TS,
+    run_ts2: datetime | str = SECOND_RUN_TS,
+    table: str = "silver_snapshots",
+) -> DataFrame:
+    """Show that a reader of silver sees one whole version across a refresh.
+
+    Silver is published at ``run_ts1``; a reader resolves the table; silver is
+    published again at ``run_ts2``; a second reader resolves it. Returns, per
+    reader, the ingestion stamps it sees with their row counts: the first
+    reader sees only the first version, the second only the new one.
+    """
+    sinks.publish_table(inputs.silver_rows(spark, data_dir, run_ts1), table, partition_by=["year"])
+    before = spark.table(table)
+    sinks.publish_table(inputs.silver_rows(spark, data_dir, run_ts2), table, partition_by=["year"])
+    after = spark.table(table)
+    seen = before.withColumn("reader", F.lit("before_refresh")).unionByName(
+        after.withColumn("reader", F.lit("after_refresh"))
+    )
+    return seen.groupBy("reader", "ingestion_timestamp").agg(F.count("*").alias("n_rows"))
