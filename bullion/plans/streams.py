@@ -90,6 +90,8 @@ def stream_silver_append(spark: SparkSession, data_dir: str, silver_path: str |
 def _published_view(spark: SparkSession, data_dir: str, view: DataFrame, table: str) -> DataFrame:
     root = fresh_path(spark, "stream_views", table)
     continuous.publish_each_batch(view, table, f"{root}/_checkpoint")
+    # Micro-batches publish through the stream's own session; drop this session's cached listing.
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
