@@ -14,7 +14,7 @@ element and as an object member: trailing text breaks at least one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bullion.functions.text import strict_double
@@ -67,6 +67,39 @@ def is_one_object(text: Column | str, parsed: Column) -> Column:
     )
 
 
+def parse_documents(df: DataFrame, text: str) -> DataFrame:
+    """Parse the JSON text column ``text`` of ``df`` once per row.
+
+    Adds ``_quote`` (the quote fields as strings) and ``_one_object`` (true when
+    the text is exactly one JSON object). The three parses run in one
+    projection, then pass a one-row ``inline``: Catalyst does not push a
+    filter on generated columns below a generator, so a later filter on
+    ``_one_object`` or on a quote field reads these columns instead of
+    re-parsing the text inside the filter.
+    """
+    cols = df.columns
+    parsed = df.select(
+        *cols,
+        parse_quote(F.col(text)).alias("_quote"),
+        F.size(F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<string>", JSON_OPTIONS)).alias(
+            "_n_elements"
+        ),
+        F.from_json(
+            F.concat(F.lit('{"v":'), F.col(text), F.lit("}")), f"v STRING, {CORRUPT} STRING", JSON_OPTIONS
+        ).alias("_member"),
+    )
+    fenced = parsed.select(F.inline(F.array(F.struct(*cols, "_quote", "_n_elements", "_member"))))
+    one_object = (
+        F.col(text).isNotNull()
+        & F.col("_quote").isNotNull()
+        & F.col(f"_quote.{CORRUPT}").isNull()
+        & F.coalesce(F.col("_n_elements") == 1, F.lit(False))
+        & F.col(f"_member.{CORRUPT}").isNull()
+        & F.col("_member.v").isNotNull()
+    )
+    return fenced.select(*cols, "_quote", one_object.alias("_one_object"))
+
+
 def quote_price(parsed: Column) -> Column:
     """The price as a DOUBLE: a JSON number, or a string holding a whole number,
     NaN or Infinity; anything else (``2,345.60``, ``N/A``, null, missing) is NULL."""

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.functions.quotes import (
-    is_one_object,
-    parse_quote,
+    parse_documents,
     quote_currency,
     quote_price,
     quote_time_text,
@@ -53,11 +52,9 @@ def parse_tick_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Fails the job on a file that is not exactly one JSON object. ``keep`` names
     extra input columns to carry through, such as ``landed_at``.
     """
-    parsed = files.where(F.col("path").endswith(".json")).select(
-        "path", *keep, "content", parse_quote(F.col("content")).alias("_quote")
-    )
+    parsed = parse_documents(files.where(F.col("path").endswith(".json")).select("path", *keep, "content"), "content")
     checked = parsed.where(
-        F.when(is_one_object(F.col("content"), F.col("_quote")), F.lit(True)).otherwise(
+        F.when(F.col("_one_object"), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("corrupt tick file: "), F.col("path")))
         )
     )

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bullion.functions.quotes import (
-    is_one_object,
-    parse_quote,
+    parse_documents,
     quote_currency,
     quote_price,
     quote_time_text,
@@ -36,17 +35,16 @@ def classify_records(messages: DataFrame) -> DataFrame:
     Adds ``payload`` (UTF-8 text), ``_quote`` (the parsed fields) and ``is_quote``
     (true when the value is valid UTF-8 holding exactly one JSON object).
     """
-    text = F.col("value").cast("string")
     decoded = messages.withColumns(
         {
             "payload": payload_text("value"),
-            "_utf8": F.is_valid_utf8(text),
+            "_utf8": F.is_valid_utf8(F.col("value").cast("string")),
         }
-    ).withColumn("_quote", parse_quote(F.col("payload")))
-    return decoded.withColumn(
-        "is_quote",
-        (F.length("value") > 0) & F.col("_utf8") & is_one_object(F.col("payload"), F.col("_quote")),
-    ).drop("_utf8")
+    )
+    parsed = parse_documents(decoded, "payload")
+    return parsed.withColumn(
+        "is_quote", (F.length("value") > 0) & F.col("_utf8") & F.col("_one_object")
+    ).drop("_utf8", "_one_object")
 
 
 def decode_quotes(messages: DataFrame) -> DataFrame:
