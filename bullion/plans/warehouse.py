@@ -17,7 +17,7 @@ from bullion.functions.stamps import DEFAULT_RUN_TS, SECOND_RUN_TS
 from bullion.operators import refine, star
 from bullion.operators.refine import SILVER_COLUMNS
 from bullion.plans import inputs
-from bullion.session import fresh_path
+from bullion.session import fresh_path, materialize
 from bullion.sources import sinks
 from bullion.sources.history import prepare_history, read_history_csv
 from bullion.sources.topic import decode_quotes
@@ -144,8 +144,13 @@ def star_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row parity, missing keys and duplicate dimension keys of a freshly built star."""
-    stg = _staging(spark, data_dir, DEFAULT_RUN_TS)
+    """Row parity, missing keys and duplicate dimension keys of a freshly built star.
+
+    Staging is written once to the shared folder and every table of the star
+    is derived from that copy, so the raw inputs are parsed once, not once per
+    checked table.
+    """
+    stg = materialize(_staging(spark, data_dir, DEFAULT_RUN_TS), "staging")
     return star.star_integrity_report(
         stg, star.dim_date(stg), star.dim_time(stg), star.dim_currency(stg), star.fact_price(stg)
     )
@@ -211,17 +216,19 @@ def merge_into_silver(existing: DataFrame, incoming_obs: DataFrame, path: str) -
 
     New rows are validated and deduplicated, then anti-joined on
     ``(event_date, gold_price, currency)`` against the existing stream rows
-    (NULL-safe, so NULL and NaN match themselves). Only the year partitions
-    that gain rows are rewritten, with dynamic partition overwrite; a repeated
-    merge of the same rows finds nothing new and writes nothing. Returns the
-    number of rows added.
+    (NULL-safe, so NULL and NaN match themselves). The join also matches on
+    ``year``, silver's partition column, so dynamic partition pruning reads
+    only the years the new rows fall in. Only the year partitions that gain
+    rows are rewritten, with dynamic partition overwrite; a repeated merge of
+    the same rows finds nothing new and writes nothing. Returns the number of
+    rows added.
     """
     spark = existing.sparkSession
-    key = ["event_date", "gold_price", "currency"]
-    new_rows = refine.refine_branch(incoming_obs)
+    key = ["year", "event_date", "gold_price", "currency"]
+    new_rows = refine.add_calendar(refine.refine_branch(incoming_obs))
     stream_keys = existing.where(F.col("source") == refine.STREAM_SOURCE).select(*key)
-    cond = [new_rows[k].eqNullSafe(stream_keys[k]) for k in key]
-    fresh = refine.add_calendar(new_rows.join(stream_keys, cond, "left_anti")).select(*SILVER_COLUMNS)
+    cond = [new_rows[k].eqNullSafe(stream_keys[k]) for k in key[1:]] + [new_rows["year"] == stream_keys["year"]]
+    fresh = new_rows.join(stream_keys, cond, "left_anti").select(*SILVER_COLUMNS)
     staged_path = fresh_path(spark, "staging", "silver_merge")
     fresh.write.mode("overwrite").parquet(staged_path)
     added = spark.read.schema(fresh.schema).parquet(staged_path)
