@@ -23,8 +23,13 @@ def local_session(
     app: str = "bullion",
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
+    settings: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A local session in UTC with adaptive execution and no web UI."""
+    """A local session in UTC with adaptive execution and no web UI.
+
+    ``settings`` adds or overrides configuration, for example
+    :data:`SCALE_SETTINGS` when the session runs on a cluster.
+    """
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
@@ -38,14 +43,32 @@ def local_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    for key, value in (settings or {}).items():
+        spark = spark.config(key, value)
+    spark = spark.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
+# Settings for large inputs on a cluster: adaptive shuffles sized by data,
+# skew splitting, larger scan splits and a state store that spills to disk.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide working folder, from ``spark.checkpoint.dir``.
 

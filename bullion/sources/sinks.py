@@ -42,6 +42,11 @@ def write_silver(df: DataFrame, path: str, format: str = "parquet") -> None:
     )
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a catalog table or view."""
+    return spark.table(name)
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 

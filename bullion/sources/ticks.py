@@ -53,12 +53,7 @@ def parse_tick_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     extra input columns to carry through, such as ``landed_at``.
     """
     parsed = parse_documents(files.where(F.col("path").endswith(".json")).select("path", *keep, "content"), "content")
-    checked = parsed.where(
-        F.when(F.col("_one_object"), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("corrupt tick file: "), F.col("path")))
-        )
-    )
-    return checked.select(
+    return reject_corrupt(parsed).select(
         "path",
         *keep,
         quote_price(F.col("_quote")).alias("price"),
@@ -67,6 +62,19 @@ def parse_tick_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def reject_corrupt(parsed: DataFrame, ok: str = "_one_object", name: str = "path") -> DataFrame:
+    """Fail the job on the first row whose ``ok`` flag is false, naming it by ``name``.
+
+    The check is a filter, which Spark evaluates for every row before any
+    write commits, so one unparsable file stops the whole run.
+    """
+    return parsed.where(
+        F.when(F.col(ok), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("corrupt tick file: "), F.col(name)))
+        )
+    )
+
+
 def read_tick_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read and parse a raw-zone folder tree of tick files (see :func:`parse_tick_files`)."""
     return parse_tick_files(list_tick_files(spark, root))
