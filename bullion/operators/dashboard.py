@@ -29,12 +29,17 @@ def observations(star: DataFrame) -> DataFrame:
 
 
 def daily_stats(obs: DataFrame) -> DataFrame:
-    """Mean, least, greatest price and count per currency and day."""
+    """Mean, least, greatest price, count and sum per currency and day.
+
+    The sum lets coarser views (a currency's overall or yearly mean) be
+    folded from this table instead of scanning the observations again.
+    """
     return obs.groupBy("currency", "full_date").agg(
         F.avg("price").alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.count("*").alias("n_obs"),
+        F.sum("price").alias("sum_price"),
     )
 
 
@@ -58,7 +63,13 @@ def price_trend(obs: DataFrame, start_date: date | str | None = None, end_date:
 
 def daily_movement(obs: DataFrame) -> DataFrame:
     """Change of the daily mean from the previous observed day, absolute and in percent."""
-    daily = daily_stats(obs).select("currency", "full_date", "avg_price")
+    return movement_of(daily_stats(obs)).select(
+        "currency", "full_date", "avg_price", "prev_date", "prev_avg_price", "change", "pct_change"
+    )
+
+
+def movement_of(daily: DataFrame) -> DataFrame:
+    """Add the previous observed day's mean and the change to a daily table (other columns kept)."""
     w = _by_currency_date()
     moved = daily.withColumns(
         {
@@ -67,14 +78,8 @@ def daily_movement(obs: DataFrame) -> DataFrame:
         }
     )
     change = F.col("avg_price") - F.col("prev_avg_price")
-    return moved.select(
-        "currency",
-        "full_date",
-        "avg_price",
-        "prev_date",
-        "prev_avg_price",
-        change.alias("change"),
-        (change / F.col("prev_avg_price") * 100).alias("pct_change"),
+    return moved.withColumns(
+        {"change": change, "pct_change": change / F.col("prev_avg_price") * 100}
     )
 
 
@@ -124,24 +129,25 @@ def currency_analysis(obs: DataFrame) -> DataFrame:
 
 
 def kpi_summary(obs: DataFrame) -> DataFrame:
-    """Latest daily mean and its change, all-time high and low with dates, mean, days."""
-    daily = daily_stats(obs)
-    moves = daily_movement(obs).select("currency", "full_date", "avg_price", "change", "pct_change")
-    latest = moves.groupBy("currency").agg(
+    """Latest daily mean and its change, all-time high and low with dates, mean, days.
+
+    Everything is folded from one daily table with its movement columns: the
+    per-currency aggregate reuses the window's partitioning by currency, so
+    the view costs one pass over the observations and no extra shuffle.
+    """
+    moves = movement_of(daily_stats(obs))
+    day = _day_number()
+    per = moves.groupBy("currency").agg(
         F.max("full_date").alias("latest_date"),
         F.max_by(F.struct("avg_price", "change", "pct_change"), "full_date").alias("_latest"),
-    )
-    day = _day_number()
-    extremes = daily.groupBy("currency").agg(
         F.max("max_price").alias("all_time_high"),
         F.max_by("full_date", F.struct(F.col("max_price"), (-day).alias("neg_day"))).alias("high_date"),
         F.min("min_price").alias("all_time_low"),
         F.min_by("full_date", F.struct(F.col("min_price"), day.alias("day"))).alias("low_date"),
+        (F.sum("sum_price") / F.sum("n_obs")).alias("avg_price"),
         F.count("*").alias("days_covered"),
     )
-    overall = obs.groupBy("currency").agg(F.avg("price").alias("avg_price"))
-    joined = latest.join(extremes, "currency").join(overall, "currency")
-    return joined.select(
+    return per.select(
         "currency",
         "latest_date",
         F.col("_latest.avg_price").alias("latest_avg_price"),
@@ -161,6 +167,7 @@ def yearly_summary(obs: DataFrame) -> DataFrame:
     daily = daily_stats(obs).withColumn("year", F.year("full_date"))
     per = daily.groupBy("currency", "year").agg(
         F.sum("n_obs").alias("n_obs"),
+        (F.sum("sum_price") / F.sum("n_obs")).alias("avg_price"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
         F.min("full_date").alias("first_date"),
@@ -168,11 +175,10 @@ def yearly_summary(obs: DataFrame) -> DataFrame:
         F.min_by("avg_price", "full_date").alias("open_avg"),
         F.max_by("avg_price", "full_date").alias("close_avg"),
     )
-    means = obs.groupBy("currency", F.year("full_date").alias("year")).agg(F.avg("price").alias("avg_price"))
     ret = F.when(F.col("first_date") == F.col("last_date"), F.lit(0.0)).otherwise(
         (F.col("close_avg") - F.col("open_avg")) / F.col("open_avg") * 100
     )
-    return per.join(means, ["currency", "year"]).select(
+    return per.select(
         "currency",
         "year",
         "n_obs",

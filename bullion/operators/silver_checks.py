@@ -34,26 +34,34 @@ def partition_counts(silver: DataFrame) -> DataFrame:
 
 
 def feed_overlap(silver: DataFrame) -> DataFrame:
-    """Currency-days that both feeds cover, with counts, means and shared prices."""
+    """Currency-days that both feeds cover, with counts, means and shared prices.
+
+    Rows are first counted per currency, day and price for each feed; the
+    per-day figures are folded from that table, so silver is read once.
+    """
     rows = silver.where(is_finite("gold_price")).withColumn(
         "_stream", F.coalesce(F.col("source") == STREAM_SOURCE, F.lit(False))
     )
-    per_day = rows.groupBy("currency", "event_date").agg(
-        F.count_if(F.col("_stream")).alias("n_stream"),
-        F.count_if(~F.col("_stream")).alias("n_batch"),
-        F.avg(F.when(F.col("_stream"), F.col("gold_price"))).alias("stream_mean"),
-        F.avg(F.when(~F.col("_stream"), F.col("gold_price"))).alias("batch_mean"),
-    )
-    both = per_day.where((F.col("n_stream") > 0) & (F.col("n_batch") > 0))
     per_price = rows.groupBy("currency", "event_date", "gold_price").agg(
-        F.max(F.col("_stream").cast("int")).alias("_s"),
-        F.max((~F.col("_stream")).cast("int")).alias("_b"),
+        F.count_if(F.col("_stream")).alias("_s"),
+        F.count_if(~F.col("_stream")).alias("_b"),
     )
-    shared = per_price.groupBy("currency", "event_date").agg(
-        F.count_if((F.col("_s") == 1) & (F.col("_b") == 1)).alias("n_same_price")
+    per_day = per_price.groupBy("currency", "event_date").agg(
+        F.sum("_s").alias("n_stream"),
+        F.sum("_b").alias("n_batch"),
+        F.sum(F.col("gold_price") * F.col("_s")).alias("_stream_sum"),
+        F.sum(F.col("gold_price") * F.col("_b")).alias("_batch_sum"),
+        F.count_if((F.col("_s") > 0) & (F.col("_b") > 0)).alias("n_same_price"),
     )
-    return both.join(shared, ["currency", "event_date"]).select(
-        "currency", "event_date", "n_stream", "n_batch", "stream_mean", "batch_mean", "n_same_price"
+    both = per_day.where((F.col("n_stream") > 0) & (F.col("n_batch") > 0))
+    return both.select(
+        "currency",
+        "event_date",
+        "n_stream",
+        "n_batch",
+        (F.col("_stream_sum") / F.col("n_stream")).alias("stream_mean"),
+        (F.col("_batch_sum") / F.col("n_batch")).alias("batch_mean"),
+        "n_same_price",
     )
 
 
