@@ -74,8 +74,8 @@ def late_arrivals(messages: DataFrame, max_delay: int = 3600) -> DataFrame:
 
 def partition_offset_summary(messages: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
     """Per topic partition: offset range, rows, records, gaps, time span and clock steps back."""
-    rows = messages.groupBy("msg_partition").agg(F.count("*").alias("n_rows"))
-    records = messages.select(*RECORD_KEY, "msg_ts").dropDuplicates(RECORD_KEY)
+    # Copies of a record are equal rows: one aggregate gives each record once with its copy count.
+    records = messages.groupBy(*RECORD_KEY).agg(F.min("msg_ts").alias("msg_ts"), F.count("*").alias("_copies"))
     ranged = records.withColumn("_range", F.floor(F.col("msg_offset") / offset_range))
     w = Window.partitionBy("msg_partition", "_range").orderBy("msg_offset")
     with_prev = ranged.withColumn("_prev_ts", F.lag("msg_ts").over(w))
@@ -91,12 +91,13 @@ def partition_offset_summary(messages: DataFrame, offset_range: int = OFFSET_RAN
     per = joined.groupBy("msg_partition").agg(
         F.min("msg_offset").alias("min_offset"),
         F.max("msg_offset").alias("max_offset"),
+        F.sum("_copies").alias("n_rows"),
         F.count("*").alias("n_records"),
         F.min("msg_ts").alias("first_ts"),
         F.max("msg_ts").alias("last_ts"),
         F.count_if(F.col("msg_ts") < prev_ts).alias("n_ts_backwards"),
     )
-    return per.join(rows, "msg_partition").select(
+    return per.select(
         "msg_partition",
         "min_offset",
         "max_offset",
