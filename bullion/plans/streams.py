@@ -37,16 +37,14 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 def land_quote_stream(
     spark: SparkSession,
     data_dir: str,
-    raw_path: str | None = None,
-    quarantine_path: str | None = None,
+    zone: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Land every topic record once into the raw zone; return the raw zone."""
+    """Land every topic record once into the raw zone (bad ones into its quarantine); return the raw zone."""
     root = fresh_path(spark, "landing")
-    raw = raw_path or f"{root}/raw"
-    parked = quarantine_path or f"{root}/quarantine"
-    landing.land_topic(topic_stream(spark, data_dir), raw, parked, checkpoint or f"{root}/_checkpoint")
-    return landing.read_raw_zone(spark, raw)
+    target = zone or f"{root}/zone"
+    landing.land_topic(topic_stream(spark, data_dir), target, checkpoint or f"{root}/_checkpoint")
+    return landing.read_raw_zone(spark, target)
 
 
 def replay_topic_range(
@@ -54,8 +52,7 @@ def replay_topic_range(
     data_dir: str,
     start_offsets: dict[int, int] | None = None,
     end_time: datetime | str | None = None,
-    raw_path: str | None = None,
-    quarantine_path: str | None = None,
+    zone: str | None = None,
 ) -> DataFrame:
     """Re-land topic records from per-partition start offsets.
 
@@ -66,15 +63,8 @@ def replay_topic_range(
     if start_offsets is None:
         partitions = [r[0] for r in records.select("msg_partition").distinct().collect()]
         start_offsets = {p: 0 for p in partitions}
-    root = fresh_path(spark, "replay")
-    return landing.replay_range(
-        records,
-        start_offsets,
-        raw_path or f"{root}/raw",
-        quarantine_path or f"{root}/quarantine",
-        uuid.uuid4().hex,
-        end_time,
-    )
+    target = zone or fresh_path(spark, "replay", "zone")
+    return landing.replay_range(records, start_offsets, target, uuid.uuid4().hex, end_time)
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
@@ -90,8 +80,6 @@ def stream_silver_append(spark: SparkSession, data_dir: str, silver_path: str |
 def _published_view(spark: SparkSession, data_dir: str, view: DataFrame, table: str) -> DataFrame:
     root = fresh_path(spark, "stream_views", table)
     continuous.publish_each_batch(view, table, f"{root}/_checkpoint")
-    # Micro-batches publish through the stream's own session; drop this session's cached listing.
-    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
@@ -197,10 +185,10 @@ def refresh_warehouse(
     every object written.
     """
     root = warehouse_root or fresh_path(spark, "warehouse")
-    raw, parked = f"{root}/raw", f"{root}/quarantine"
-    landing.land_topic(topic_stream(spark, data_dir), raw, parked, f"{root}/_checkpoint/landing")
+    zone = f"{root}/zone"
+    landing.land_topic(topic_stream(spark, data_dir), zone, f"{root}/_checkpoint/landing")
 
-    landed = raw_zone_ticks(landing.read_raw_zone(spark, raw))
+    landed = raw_zone_ticks(landing.read_raw_zone(spark, zone))
     files = inputs.file_ticks(spark, data_dir).select(*inputs.TICK_FIELDS)
     ticks = refine.normalize_ticks(files.unionByName(landed), run_ts)
     history = refine.normalize_history(inputs.history_rows(spark, data_dir), "USD", run_ts)
@@ -215,7 +203,7 @@ def refresh_warehouse(
 
     counts = [
         ("silver", silver.count()),
-        ("quarantine", landing.read_quarantine(spark, parked).count()),
+        ("quarantine", landing.read_quarantine(spark, zone).count()),
         ("stg_gold_price", spark.table("stg_gold_price").count()),
         ("dim_date", spark.table("dim_date").count()),
         ("dim_time", spark.table("dim_time").count()),

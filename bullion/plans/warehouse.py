@@ -68,15 +68,16 @@ def build_silver_job(
     spark: SparkSession,
     data_dir: str,
     run_ts: datetime | str | None = DEFAULT_RUN_TS,
-    silver_path: str | None = None,
+    table: str = "silver",
 ) -> DataFrame:
-    """Build silver from both feeds, replace the year-partitioned table once, read it back.
+    """Build silver from both feeds, publish it once as the new version of ``table``, read it back.
 
-    A corrupt tick file fails the write before anything is committed.
+    The version is partitioned by year and holds only the years of the new
+    rows, so years absent from the inputs disappear from the table. A corrupt
+    tick file fails the write before anything is published.
     """
-    path = silver_path or fresh_path(spark, "silver")
-    sinks.write_silver(inputs.silver_rows(spark, data_dir, run_ts), path)
-    return read_silver(spark, path)
+    version = sinks.publish_table(inputs.silver_rows(spark, data_dir, run_ts), table, partition_by=["year"])
+    return read_silver(spark, version)
 
 
 def build_silver_from_wide_job(
@@ -96,9 +97,8 @@ def build_silver_from_wide_job(
     uploaded = read_history_csv(spark, prepared_path)
     ticks = refine.normalize_ticks(inputs.stream_ticks(spark, data_dir, distinct=False), run_ts)
     history = refine.normalize_history(uploaded, "USD", run_ts)
-    path = fresh_path(spark, "silver")
-    sinks.write_silver(refine.build_silver(ticks, history), path)
-    return read_silver(spark, path)
+    version = sinks.publish_table(refine.build_silver(ticks, history), "silver", partition_by=["year"])
+    return read_silver(spark, version)
 
 
 def stage_prices_job(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
@@ -218,10 +218,10 @@ def merge_into_silver(existing: DataFrame, incoming_obs: DataFrame, path: str) -
     ``(event_date, gold_price, currency)`` against the existing stream rows
     (NULL-safe, so NULL and NaN match themselves). The join also matches on
     ``year``, silver's partition column, so dynamic partition pruning reads
-    only the years the new rows fall in. Only the year partitions that gain
-    rows are rewritten, with dynamic partition overwrite; a repeated merge of
-    the same rows finds nothing new and writes nothing. Returns the number of
-    rows added.
+    only the years the new rows fall in. The new rows are appended as new
+    files in the year partitions they belong to; other years are not touched
+    and nothing is rewritten, and a repeated merge of the same rows finds
+    nothing new and writes nothing. Returns the number of rows added.
     """
     spark = existing.sparkSession
     key = ["year", "event_date", "gold_price", "currency"]
@@ -229,21 +229,9 @@ def merge_into_silver(existing: DataFrame, incoming_obs: DataFrame, path: str) -
     stream_keys = existing.where(F.col("source") == refine.STREAM_SOURCE).select(*key)
     cond = [new_rows[k].eqNullSafe(stream_keys[k]) for k in key[1:]] + [new_rows["year"] == stream_keys["year"]]
     fresh = new_rows.join(stream_keys, cond, "left_anti").select(*SILVER_COLUMNS)
-    staged_path = fresh_path(spark, "staging", "silver_merge")
-    fresh.write.mode("overwrite").parquet(staged_path)
-    added = spark.read.schema(fresh.schema).parquet(staged_path)
+    # Fix the new rows first: appending while the anti-join still reads the table would see its own output.
+    added = materialize(fresh, "staging", "silver_merge")
     n_added = added.count()
-    if n_added == 0:
-        return 0
-    years = added.select("year").distinct()
-    touched = existing.join(years, "year", "left_semi").select(*SILVER_COLUMNS)
-    rewrite_path = fresh_path(spark, "staging", "silver_years")
-    touched.unionByName(added).write.mode("overwrite").partitionBy("year").parquet(rewrite_path)
-    rewritten = spark.read.schema(SILVER_SCHEMA).parquet(rewrite_path).select(*SILVER_COLUMNS)
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(path)
-    )
+    if n_added:
+        added.hint("rebalance", "year").write.mode("append").partitionBy("year").parquet(path)
     return n_added

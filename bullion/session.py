@@ -106,7 +106,7 @@ def materialize(df: DataFrame, *parts: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, *(parts or ("materialized",)))
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,11 +1,14 @@
 """Writers for the raw zone, the silver table and the warehouse tables.
 
-Tables are published by version: each write goes to a new folder and the
-catalog entry is then pointed at it in one metadata step. A reader resolves
-the table once per query, so it sees either the old version or the new one,
-never a mix, and a write that fails leaves the published version untouched.
-Old versions stay in place for readers still scanning them; removing them is
-left to the operator's retention policy.
+Nothing here deletes data. A dataset is written once, into a folder that does
+not exist yet, and "replacing" a table means publishing a new version: the
+new version is written to its own folder and the table name, a catalog view
+over that folder, is replaced in one metadata step. A reader resolves the
+name once per query, so it sees either the old version or the new one, never
+a mix; a write that fails leaves the published version untouched. Partitions
+are discovered from the version's own folder, so years absent from a new
+version are absent from the table. Superseded versions stay in place for
+readers still scanning them; removing them is the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -16,30 +19,26 @@ from bullion.session import fresh_path
 
 
 def write_history_csv(df: DataFrame, path: str) -> None:
-    """Replace a raw-zone folder with CSV files that have a header and no index."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Write prepared history as CSV files with a header and no index, to a new folder."""
+    df.write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace a Parquet dataset."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a Parquet dataset to a new folder."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_silver(df: DataFrame, path: str, format: str = "parquet") -> None:
-    """Replace the whole silver table at ``path``, partitioned by year.
+    """Write a whole silver table, partitioned by year, to a new folder.
 
-    The write is a static overwrite: years absent from ``df`` disappear. Rows
-    are rebalanced on ``year`` first, which Spark splits further when one year
-    is much larger than the rest, so no single task writes a hot year alone.
+    Rows are rebalanced on ``year`` first, which Spark splits further when one
+    year is much larger than the rest, so no single task writes a hot year.
+    To replace the silver table readers use, publish it with
+    :func:`publish_table` (``partition_by=["year"]``): years absent from the
+    new version are absent from the table.
     """
     balanced = df.hint("rebalance", "year")
-    (
-        balanced.write.format(format)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("year")
-        .save(path)
-    )
+    balanced.write.format(format).mode("errorifexists").partitionBy("year").save(path)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -58,28 +57,19 @@ def publish_table(
     partition_by: list[str] | None = None,
     path: str | None = None,
 ) -> str:
-    """Write ``df`` as a new version of table ``name`` and switch the table to it.
+    """Write ``df`` as a new version of table ``name`` and switch the name to it.
 
-    Returns the folder of the new version. The first publication creates an
-    external table; later ones move its location, so readers never see a
-    half-written version.
+    Returns the folder of the new version.
     """
     spark = df.sparkSession
     target = path or fresh_path(spark, "tables", name)
-    writer = df.write.format(format).mode("overwrite")
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-        writer = df.write.format(format).mode("overwrite").partitionBy(*partition_by)
-    writer.save(target)
-    if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
-        if partition_by:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.sql(f"REFRESH TABLE {name}")
+        writer = df.write.format(format).mode("errorifexists").partitionBy(*partition_by)
     else:
-        spark.catalog.createTable(name, path=target, source=format)
-        if partition_by:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        writer = df.write.format(format).mode("errorifexists")
+    writer.save(target)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {format}.`{target}`")
     return target
 
 

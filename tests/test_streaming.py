@@ -37,28 +37,30 @@ def topic_parts(small_dir, scratch_dir):
     return folder, add
 
 
-def _batch_folders(path):
-    return sorted(p for p in os.listdir(path) if p.startswith("batch="))
+def _data_files(path):
+    return sorted(
+        os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".json")
+    )
 
 
 def test_landing_resumes_without_loss_or_repeats(spark, small_dir, scratch_dir, topic_parts):
     folder, add = topic_parts
-    raw, parked, ck = (os.path.join(scratch_dir, x) for x in ("raw", "quarantine", "ck"))
+    zone, ck = os.path.join(scratch_dir, "zone"), os.path.join(scratch_dir, "ck")
     add(0)
     add(1)
-    landing.land_topic(read_topic_dump(spark, folder, max_files_per_trigger=1), raw, parked, ck)
-    first = landing.read_raw_zone(spark, raw).count()
+    landing.land_topic(read_topic_dump(spark, folder, max_files_per_trigger=1), zone, ck)
+    first = landing.read_raw_zone(spark, zone).count()
     add(2)
-    landing.land_topic(read_topic_dump(spark, folder, max_files_per_trigger=1), raw, parked, ck)
-    folders = _batch_folders(raw)
-    landing.land_topic(read_topic_dump(spark, folder, max_files_per_trigger=1), raw, parked, ck)
-    assert _batch_folders(raw) == folders
+    landing.land_topic(read_topic_dump(spark, folder, max_files_per_trigger=1), zone, ck)
+    files = _data_files(zone)
+    landing.land_topic(read_topic_dump(spark, folder, max_files_per_trigger=1), zone, ck)
+    assert _data_files(zone) == files
 
-    landed = landing.read_raw_zone(spark, raw)
+    landed = landing.read_raw_zone(spark, zone)
     expected = warehouse.decode_topic(spark, small_dir)
     assert first < landed.count() == expected.count()
     assert landed.select("msg_partition", "msg_offset").distinct().count() == landed.count()
-    quarantined = landing.read_quarantine(spark, parked)
+    quarantined = landing.read_quarantine(spark, zone)
     assert quarantined.count() == audits.quarantine_bad_messages(spark, small_dir).count()
     both = landed.select("msg_partition", "msg_offset").unionByName(quarantined.select("msg_partition", "msg_offset"))
     assert both.distinct().count() == both.count()
@@ -90,3 +92,21 @@ def test_encoded_ticks_decode_to_the_same_fields(spark, small_dir):
         quote_time_text(F.col("q")).alias("updated_at"),
     )
     assert_same_rows(rows_of_spark(back), rows_of_spark(ticks), ticks.columns)
+
+
+def test_replay_lands_only_missing_records(spark, small_dir, scratch_dir, topic_parts):
+    folder, add = topic_parts
+    zone, ck = os.path.join(scratch_dir, "zone"), os.path.join(scratch_dir, "ck")
+    add(0)
+    landing.land_topic(read_topic_dump(spark, folder), zone, ck)
+    landed_before = landing.read_raw_zone(spark, zone).count()
+    records = inputs.load_table(spark, small_dir, "quote_messages")
+    partitions = [r[0] for r in records.select("msg_partition").distinct().collect()]
+    replayed = landing.replay_range(records, {p: 0 for p in partitions}, zone, "first")
+    everything = warehouse.decode_topic(spark, small_dir).count()
+    assert replayed.count() == everything
+    landed = landing.read_raw_zone(spark, zone)
+    assert landed_before < landed.count() == everything
+    assert landed.select("msg_partition", "msg_offset").distinct().count() == everything
+    landing.replay_range(records, {p: 0 for p in partitions}, zone, "second")
+    assert landing.read_raw_zone(spark, zone).count() == everything

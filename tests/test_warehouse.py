@@ -131,14 +131,14 @@ def test_corrupt_tick_file_fails_the_read(spark, scratch_dir):
         parse_tick_files(files).orderBy("path").limit(1).collect()
 
 
-def test_silver_overwrite_drops_absent_years(spark, case, scratch_dir):
-    from bullion.plans.warehouse import read_silver
-
-    path = os.path.join(scratch_dir, "silver")
-    sinks.write_silver(case["silver"], path)
-    assert {r.year for r in read_silver(spark, path).collect()} == {2023, 2024}
-    sinks.write_silver(case["silver"].where("year = 2024"), path)
-    assert {r.year for r in read_silver(spark, path).collect()} == {2024}
+def test_silver_replacement_drops_absent_years_and_keeps_readers_whole(spark, case):
+    sinks.publish_table(case["silver"], "silver_case", partition_by=["year"])
+    before = spark.table("silver_case")
+    assert {r.year for r in before.collect()} == {2023, 2024}
+    sinks.publish_table(case["silver"].where("year = 2024"), "silver_case", partition_by=["year"])
+    assert {r.year for r in spark.table("silver_case").collect()} == {2024}
+    # A reader resolved before the replacement still sees the whole old version.
+    assert before.count() == 9
 
 
 def test_two_stamps_with_one_clock_time_give_one_time_row(spark):
