@@ -8,8 +8,9 @@ until :func:`bullion.functions.text.strict_double` types them.
 
 Spark's JSON reader stops after the first complete value, so trailing text such
 as ``{...} xyz`` or a second object would pass unnoticed. :func:`is_one_object`
-closes that gap with two extra parses of the same text wrapped as an array
-element and as an object member: trailing text breaks at least one of them.
+and :func:`parse_documents` close that gap by parsing the text wrapped as an
+array element and, where needed, as an object member: trailing text breaks at
+least one of them.
 """
 
 from __future__ import annotations
@@ -67,37 +68,47 @@ def is_one_object(text: Column | str, parsed: Column) -> Column:
     )
 
 
+QUOTE_ITEMS = "array<struct<price:string,currency:string,updatedAt:string>>"
+
+# Text after the object can only hide from the one-element-array check when it starts with ']'.
+_CLOSE_THEN_BRACKET = r"\}\s*\]"
+
+
 def parse_documents(df: DataFrame, text: str) -> DataFrame:
-    """Parse the JSON text column ``text`` of ``df`` once per row.
+    """Parse the JSON text column ``text`` of ``df``, once per row in the common case.
 
     Adds ``_quote`` (the quote fields as strings) and ``_one_object`` (true when
-    the text is exactly one JSON object). The three parses run in one
-    projection, then pass a one-row ``inline``: Catalyst does not push a
-    filter on generated columns below a generator, so a later filter on
-    ``_one_object`` or on a quote field reads these columns instead of
-    re-parsing the text inside the filter.
+    the text is exactly one JSON object). The text is parsed as the only
+    element of an array of quote objects: that one parse gives the fields,
+    rejects scalars, arrays and truncated text, and counts a second value
+    after the object as a second element. Text after the object that starts
+    with ``]`` closes the array early, so only texts holding ``}`` then ``]``
+    are parsed a second time, as an object member.
+
+    The parses run in one projection, then pass a one-row ``inline``:
+    Catalyst does not push a filter on generated columns below a generator,
+    so a later filter on ``_one_object`` or a quote field reads these columns
+    instead of copying the parse into the filter.
     """
     cols = df.columns
+    t = F.col(text)
+    member = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), f"v STRING, {CORRUPT} STRING", JSON_OPTIONS)
     parsed = df.select(
         *cols,
-        parse_quote(F.col(text)).alias("_quote"),
-        F.size(F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<string>", JSON_OPTIONS)).alias(
-            "_n_elements"
-        ),
-        F.from_json(
-            F.concat(F.lit('{"v":'), F.col(text), F.lit("}")), f"v STRING, {CORRUPT} STRING", JSON_OPTIONS
-        ).alias("_member"),
+        F.from_json(F.concat(F.lit("["), t, F.lit("]")), QUOTE_ITEMS, JSON_OPTIONS).alias("_items"),
+        F.when(t.rlike(_CLOSE_THEN_BRACKET), member[CORRUPT].isNull() & member["v"].isNotNull())
+        .otherwise(F.lit(True))
+        .alias("_member_ok"),
     )
-    fenced = parsed.select(F.inline(F.array(F.struct(*cols, "_quote", "_n_elements", "_member"))))
+    fenced = parsed.select(F.inline(F.array(F.struct(*cols, "_items", "_member_ok"))))
+    first = F.get(F.col("_items"), 0)
     one_object = (
-        F.col(text).isNotNull()
-        & F.col("_quote").isNotNull()
-        & F.col(f"_quote.{CORRUPT}").isNull()
-        & F.coalesce(F.col("_n_elements") == 1, F.lit(False))
-        & F.col(f"_member.{CORRUPT}").isNull()
-        & F.col("_member.v").isNotNull()
+        t.isNotNull()
+        & F.coalesce(F.size("_items") == 1, F.lit(False))
+        & first.isNotNull()
+        & F.col("_member_ok")
     )
-    return fenced.select(*cols, "_quote", one_object.alias("_one_object"))
+    return fenced.select(*cols, first.alias("_quote"), F.coalesce(one_object, F.lit(False)).alias("_one_object"))
 
 
 def quote_price(parsed: Column) -> Column:

@@ -83,3 +83,19 @@ def test_one_object_check_and_quote_fields(spark):
     assert rows[2].price is None and rows[2].currency is None
     assert rows[3].price == 2345.6 and rows[3].currency is None
     assert rows[4].price is None
+
+
+def test_document_parser_agrees_with_the_column_check(spark):
+    from bullion.functions.quotes import parse_documents
+
+    # Payloads made up for the test, including blanks and text after the object.
+    docs = [
+        '{"price": 1.5, "currency": "USD", "updatedAt": "2024-01-01T00:00:00Z"}',
+        '{"price": NaN}', "{}", '{"x": [{"a": 1}], "price": 2}', '{"price": 2}   ',
+        '{"price": 2} xyz', '{"price": 2}]', '{"price": 2}}', '{"price": 2}, 5', '{"price": 2} ]',
+        '[{"price": 2}]', '"text"', "5", "null", "", "   ", '{"price": 3.0', None,
+    ]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i int, s string")
+    got = {r.i: (r._one_object, r._quote.price if r._quote else None) for r in parse_documents(df, "s").collect()}
+    assert [got[i][0] for i in range(len(docs))] == [True] * 5 + [False] * 13
+    assert got[0][1] == "1.5" and got[3][1] == "2"

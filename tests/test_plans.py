@@ -18,9 +18,11 @@ def test_dashboard_plans_stay_in_the_jvm(spark, small_dir):
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
 
 
-def test_each_quote_document_is_parsed_three_times_only(spark, small_dir):
+def test_each_quote_document_is_parsed_once(spark, small_dir):
     plan = _plan(warehouse.decode_topic(spark, small_dir))
-    assert plan.count("from_json(") == 3
+    # One parse as an array element for every document; the member parse is guarded by a regex.
+    assert plan.count("from_json(ArrayType") == 1
+    assert "CASE WHEN RLIKE" in plan
 
 
 def test_history_scan_reads_only_used_columns(spark, small_dir):
