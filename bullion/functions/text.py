@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # A whole signed decimal number with an optional exponent, or NaN / Infinity.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NON_FINITE_WORD = r"^(NaN|[+-]?Infinity)$"
+NUMBER_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+
+# White space trimmed from both ends of a number: blank, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 # An ISO-8601 instant: date, 'T', clock time, optional fraction, then Z or an offset.
 ISO_INSTANT = (
@@ -33,7 +35,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove white space (blank, tab, line breaks) at both ends of a string."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def leading_date(c: Column | str) -> Column:
@@ -56,10 +58,7 @@ def strict_double(c: Column | str) -> Column:
     ``1d`` or ``inf`` give NULL.
     """
     text = strip_space(_col(c).cast("string"))
-    return F.when(
-        text.rlike(DECIMAL_NUMBER) | text.rlike(NON_FINITE_WORD),
-        text.try_cast("double"),
-    )
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
 def iso_instant(c: Column | str) -> Column:
