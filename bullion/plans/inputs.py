@@ -41,10 +41,10 @@ _SPREAD_COPIES: dict[tuple, str] = {}
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` of a data folder, spread over the cluster."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
     key = _input_key(spark, path)
     if key is not None and key in _SPREAD_COPIES:
-        return spark.read.schema(df.schema).parquet(_SPREAD_COPIES[key])
+        return spark.read.parquet(_SPREAD_COPIES[key])
+    df = spark.read.parquet(path)
     spread = spread_scan(df, name)
     if key is not None and spread.inputFiles() != df.inputFiles():
         _SPREAD_COPIES[key] = spread.inputFiles()[0].rsplit("/", 1)[0]
