@@ -110,3 +110,29 @@ def test_replay_lands_only_missing_records(spark, small_dir, scratch_dir, topic_
     assert landed.select("msg_partition", "msg_offset").distinct().count() == everything
     landing.replay_range(records, {p: 0 for p in partitions}, zone, "second")
     assert landing.read_raw_zone(spark, zone).count() == everything
+
+
+def test_refresh_twice_with_one_run_stamp_gives_the_same_counts(spark, small_dir, scratch_dir):
+    from bullion.plans import streams
+
+    root = os.path.join(scratch_dir, "warehouse")
+    first = {r.object_name: r.n_rows for r in streams.refresh_warehouse(spark, small_dir, warehouse_root=root).collect()}
+    again = {r.object_name: r.n_rows for r in streams.refresh_warehouse(spark, small_dir, warehouse_root=root).collect()}
+    assert first == again
+    assert first["silver"] == first["fact_gold_price"] == first["stg_gold_price"]
+    assert first["quarantine"] == audits.quarantine_bad_messages(spark, small_dir).count()
+
+
+def test_legacy_landing_writes_one_indented_file_per_record(spark, small_dir, scratch_dir):
+    import json
+
+    from bullion.plans import streams
+
+    root = os.path.join(scratch_dir, "stream_data")
+    files = streams.legacy_one_file_landing(spark, small_dir, root=root)
+    names = sorted(os.listdir(root))
+    assert len(names) == files.count() == warehouse.decode_topic(spark, small_dir).count()
+    assert len(set(names)) == len(names) and all(n.startswith("gold_price_") and n.endswith(".json") for n in names)
+    with open(os.path.join(root, names[0])) as f:
+        text = f.read()
+    assert text.startswith("{\n    ") and isinstance(json.loads(text), dict)
