@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bullion.functions.text import is_finite, iso_instant, utc_date, utc_hour
 from bullion.operators.refine import valid_observation
 
-# Buckets per currency for the first stage of the top-k; any count works.
+# Least number of buckets per currency for the first stage of the top-k; any count is exact.
 TOP_K_BUCKETS = 64
 
 
@@ -114,15 +114,23 @@ def top_k_per_group(
     return survivors.withColumn("rank", F.row_number().over(overall)).where(F.col("rank") <= k)
 
 
-def most_repeated_prices(tick_obs: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` prices per currency quoted by the most usable ticks."""
+def most_repeated_prices(tick_obs: DataFrame, k: int = 5, buckets: int | None = None) -> DataFrame:
+    """The ``k`` prices per currency quoted by the most usable ticks.
+
+    ``buckets`` defaults to the session's shuffle partition count (at least
+    64), so a currency with a very large number of distinct prices is ranked
+    in as many pieces as the cluster shuffles into.
+    """
+    if buckets is None:
+        shuffle = int(tick_obs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(TOP_K_BUCKETS, shuffle)
     counts = (
         usable_ticks(tick_obs)
         .groupBy("currency", F.col("gold_price").alias("price"))
         .agg(F.count("*").alias("n_ticks"), F.count_distinct("event_date").alias("n_days"))
     )
     ranked = top_k_per_group(
-        counts, "currency", [F.col("n_ticks").desc(), F.col("price").asc()], k, bucket_by="price"
+        counts, "currency", [F.col("n_ticks").desc(), F.col("price").asc()], k, buckets=buckets, bucket_by="price"
     )
     return ranked.select("currency", F.col("rank").cast("int").alias("rank"), "price", "n_ticks", "n_days")
 
