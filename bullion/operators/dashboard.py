@@ -220,6 +220,22 @@ def monthly_ohlc(obs: DataFrame) -> DataFrame:
     ).select("currency", "year", "month", "open_date", "close_date", "open", "high", "low", "close", "n_days")
 
 
+def weekly_ohlc(obs: DataFrame) -> DataFrame:
+    """Weekly open and close (daily means on the first and last observed day), high,
+    low, observed days and observations per currency; weeks start on Monday."""
+    daily = daily_stats(obs).withColumn("week_start", F.date_trunc("week", "full_date").cast("date"))
+    return daily.groupBy("currency", "week_start").agg(
+        F.min("full_date").alias("open_date"),
+        F.max("full_date").alias("close_date"),
+        F.min_by("avg_price", "full_date").alias("open"),
+        F.max("max_price").alias("high"),
+        F.min("min_price").alias("low"),
+        F.max_by("avg_price", "full_date").alias("close"),
+        F.count("*").alias("n_days"),
+        F.sum("n_obs").alias("n_obs"),
+    )
+
+
 def volatility_30d(obs: DataFrame, days: int = 30) -> DataFrame:
     """Trailing sample deviation of daily log returns over ``days`` calendar days."""
     daily = daily_stats(obs).select("currency", "full_date", "avg_price")

@@ -65,6 +65,11 @@ def monthly_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.monthly_ohlc(_obs(spark, data_dir))
 
 
+def weekly_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly open, high, low and close per currency."""
+    return views.weekly_ohlc(_obs(spark, data_dir))
+
+
 def volatility_30d(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Trailing volatility of daily log returns."""
     return views.volatility_30d(_obs(spark, data_dir), days)

@@ -257,6 +257,18 @@ JOIN daily o ON o.currency = m.currency AND o.full_date = m.open_date
 JOIN daily c ON c.currency = m.currency AND c.full_date = m.close_date""",
 )
 
+WEEKLY_OHLC_SQL = _with(
+    _SILVER_CTES,
+    """SELECT w.currency, w.week_start, open_date, close_date, o.avg_price AS open, high, low, c.avg_price AS close,
+       w.n_days, w.n_obs
+FROM (SELECT currency, CAST(date_trunc('week', full_date) AS DATE) AS week_start, min(full_date) AS open_date,
+             max(full_date) AS close_date, max(max_price) AS high, min(min_price) AS low, count(*) AS n_days,
+             sum(n_obs) AS n_obs
+      FROM daily GROUP BY ALL) w
+JOIN daily o ON o.currency = w.currency AND o.full_date = w.open_date
+JOIN daily c ON c.currency = w.currency AND c.full_date = w.close_date""",
+)
+
 VOLATILITY_30D_SQL = _with(
     _SILVER_CTES,
     """, r AS (SELECT currency, full_date, ln(avg_price / prev_avg_price) AS log_return FROM movement WHERE prev_avg_price IS NOT NULL)

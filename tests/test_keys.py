@@ -26,6 +26,7 @@ KEYED = {
     "yearly_summary": (dashboards.yearly_summary, ["currency", "year"]),
     "rolling_mean_30d": (dashboards.rolling_mean_30d, ["currency", "full_date"]),
     "monthly_ohlc": (dashboards.monthly_ohlc, ["currency", "year", "month"]),
+    "weekly_ohlc": (dashboards.weekly_ohlc, ["currency", "week_start"]),
     "volatility_30d": (dashboards.volatility_30d, ["currency", "full_date"]),
     "new_high_days": (dashboards.new_high_days, ["currency", "full_date"]),
     "drawdown": (dashboards.drawdown, ["currency", "full_date"]),

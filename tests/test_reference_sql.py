@@ -37,6 +37,7 @@ CASES = {
     "yearly_summary": (dashboards.yearly_summary, S.YEARLY_SUMMARY_SQL),
     "rolling_mean_30d": (dashboards.rolling_mean_30d, S.ROLLING_MEAN_30D_SQL),
     "monthly_ohlc": (dashboards.monthly_ohlc, S.MONTHLY_OHLC_SQL),
+    "weekly_ohlc": (dashboards.weekly_ohlc, S.WEEKLY_OHLC_SQL),
     "volatility_30d": (dashboards.volatility_30d, S.VOLATILITY_30D_SQL),
     "new_high_days": (dashboards.new_high_days, S.NEW_HIGH_DAYS_SQL),
     "drawdown": (dashboards.drawdown, S.DRAWDOWN_SQL),
