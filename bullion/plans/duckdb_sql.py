@@ -406,3 +406,61 @@ FROM valid_ticks WHERE currency IS NOT NULL AND isfinite(gold_price)
 GROUP BY currency, gold_price
 QUALIFY rank <= 5""",
 )
+
+OBSERVATION_REJECTS_SQL = _with(
+    _STREAM_TICK_CTES,
+    f""", obs AS (
+    SELECT path AS origin, 'stream' AS branch, {_leading_date('updated_at')} AS event_date, price AS gold_price, currency
+    FROM file_ticks
+    UNION ALL
+    SELECT CAST(msg_partition AS VARCHAR) || ':' || CAST(msg_offset AS VARCHAR), 'stream',
+           {_leading_date('updated_at')}, price, currency
+    FROM topic_quotes
+    UNION ALL
+    SELECT DISTINCT file_name || ':' || CAST(line_no AS VARCHAR), 'batch', {_leading_date('event_date')},
+           {_strict_double('gold_price')}, 'USD'
+    FROM history_uploads
+)
+SELECT origin, branch,
+       CASE WHEN gold_price IS NULL THEN 'null_price' WHEN gold_price <= 0 THEN 'non_positive_price'
+            WHEN event_date IS NULL THEN 'null_date' END AS reason,
+       event_date, gold_price, currency
+FROM obs
+WHERE gold_price IS NULL OR gold_price <= 0 OR event_date IS NULL""",
+)
+
+BUILD_SILVER_FROM_WIDE_SQL = _with(
+    _STREAM_TICK_CTES,
+    f""", wide_obs AS (
+    SELECT {_leading_date('price_date')} AS event_date, {_strict_double('price_usd')} AS gold_price, 'USD' AS currency,
+           'historical_csv' AS source, 'batch' AS ingestion_type, {RUN_TS} AS ingestion_timestamp
+    FROM history_wide
+)
+SELECT *, CAST(year(event_date) AS INTEGER) AS year, CAST(month(event_date) AS INTEGER) AS month,
+       CAST(quarter(event_date) AS INTEGER) AS quarter
+FROM (
+    SELECT DISTINCT event_date, gold_price, currency, source, ingestion_type, ingestion_timestamp
+    FROM tick_obs WHERE gold_price > 0 AND event_date IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT event_date, gold_price, currency, source, ingestion_type, ingestion_timestamp
+    FROM wide_obs WHERE gold_price > 0 AND event_date IS NOT NULL
+) s""",
+)
+
+ARCHIVE_HISTORY_SQL = 'SELECT price_date AS "Date", * EXCLUDE (price_date) FROM history_wide'
+
+PREVIEW_TICKS_SQL = _with(
+    _STREAM_TICK_CTES, "SELECT path, price, currency, updated_at FROM file_ticks ORDER BY path LIMIT 5"
+)
+
+STAR_PRICES_SQL = _with(
+    _SILVER_CTES,
+    """SELECT event_date AS full_date, CAST(year(event_date) AS INTEGER) AS year,
+       CAST(quarter(event_date) AS INTEGER) AS quarter, CAST(month(event_date) AS INTEGER) AS month,
+       CAST(day(event_date) AS INTEGER) AS day, strftime(ingestion_timestamp AT TIME ZONE 'UTC', '%H:%M:%S') AS full_time,
+       currency AS currency_name,
+       CASE WHEN currency IS NULL THEN NULL WHEN currency = 'USD' THEN '$' WHEN currency = 'EGP' THEN 'E£'
+            ELSE 'Symbol' END AS symbol,
+       gold_price AS price, CAST(1.0 AS DECIMAL(2,1)) AS exchangeRate
+FROM silver""",
+)

@@ -27,6 +27,11 @@ CASES = {
     "dim_date": (_staged(star.dim_date), S.DIM_DATE_SQL),
     "dim_time": (_staged(star.dim_time), S.DIM_TIME_SQL),
     "fact_price_flat": (_staged(star.fact_price_flat), S.FACT_PRICE_FLAT_SQL),
+    "star_prices": (warehouse.star_prices, S.STAR_PRICES_SQL),
+    "observation_rejects": (warehouse.observation_rejects_job, S.OBSERVATION_REJECTS_SQL),
+    "build_silver_from_wide": (warehouse.build_silver_from_wide_job, S.BUILD_SILVER_FROM_WIDE_SQL),
+    "archive_history": (audits.archive_history_job, S.ARCHIVE_HISTORY_SQL),
+    "preview_ticks": (audits.preview_ticks, S.PREVIEW_TICKS_SQL),
     "current_price": (dashboards.current_price, S.CURRENT_PRICE_SQL),
     "price_trend": (dashboards.price_trend, S.PRICE_TREND_SQL),
     "daily_movement": (dashboards.daily_movement, S.DAILY_MOVEMENT_SQL),
