@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bullion.llm import host_reputation, labels, quality_rules, toxicity
+from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, quality_rules, topk_search, toxicity
 
 URL_RULES = {
     "com/": host_reputation.ALLOW,
@@ -44,3 +46,20 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = table(spark, data_dir, "documents"), F.coalesce(labels.fold("doc_id", 4) == 2, F.lit(False))
     sample = labels.labelled_sample(documents, table(spark, data_dir, "labels").where(~held_out), "quality", SAMPLE_ROWS)
     return judged(quality_rules.score(documents, quality_rules.fit(sample)), held_out)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of each embedding whose id is divisible by 100 among all others."""
+    vectors = topk_search.integer_vectors(table(spark, data_dir, "embeddings"), scale=1024)
+    return topk_search.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def encode_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, by the multilingual vocabulary in TOKENIZER_DIR unless another is given."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_pairs.encode(table(spark, data_dir, "documents"), vocabulary)
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds, with the edits between them."""
+    return decontaminate.find_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
