@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, quality_rules, topk_search, toxicity
+from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, language_model, quality_rules, topk_search, toxicity
 
 URL_RULES = {
     "com/": host_reputation.ALLOW,
@@ -63,3 +63,9 @@ def encode_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item that a document holds, with the edits between them."""
     return decontaminate.find_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the corpus; one fold of seven is held out from it."""
+    held_out = F.coalesce(labels.fold("doc_id", 7) == 2, F.lit(False))
+    return language_model.score(spark, table(spark, data_dir, "documents"), held_out)
