@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, language_model, quality_rules, topk_search, toxicity
+from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, language_model, quality_rules, repeated_bytes, topk_search, toxicity
 
 URL_RULES = {
     "com/": host_reputation.ALLOW,
@@ -69,3 +69,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of the corpus; one fold of seven is held out from it."""
     held_out = F.coalesce(labels.fold("doc_id", 7) == 2, F.lit(False))
     return language_model.score(spark, table(spark, data_dir, "documents"), held_out)
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occurred before."""
+    return repeated_bytes.remove_repeated(spark, table(spark, data_dir, "documents"))
