@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, language_model, quality_rules, repeated_bytes, topk_search, toxicity
+from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, language_model, line_dedup, quality_rules, repeated_bytes, topk_search, toxicity
 
 URL_RULES = {
     "com/": host_reputation.ALLOW,
@@ -74,3 +74,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occurred before."""
     return repeated_bytes.remove_repeated(spark, table(spark, data_dir, "documents"))
+
+
+def remove_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are similar to earlier ones."""
+    return line_dedup.remove_similar_lines(table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
