@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, language_model, line_dedup, quality_rules, repeated_bytes, topk_search, toxicity
+from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, language_model, line_dedup, quality_rules, repeated_bytes, shingle_join, topk_search, toxicity
 
 URL_RULES = {
     "com/": host_reputation.ALLOW,
@@ -79,3 +79,8 @@ def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are similar to earlier ones."""
     return line_dedup.remove_similar_lines(table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to, and how many others are like it."""
+    return shingle_join.near_duplicates(spark, table(spark, data_dir, "documents")).drop("row")
