@@ -112,8 +112,7 @@ class Pieces(dict):
 def encode(documents: DataFrame, vocabulary: str, keep_tokens: bool = False) -> DataFrame:
     """Tokens of every row's whole text: doc_id, n_tokens, ids_sha256 (of the ids joined by commas), decoded_sha256.
 
-    With `keep_tokens` there are also `tokens` (the ids) and `decoded` (their text). Null counts
-    as empty, which has no tokens. `vocabulary` is a rank file on the machine that starts the job.
+    With `keep_tokens` there are also the ids as `tokens`. Null counts as empty, which has no tokens. `vocabulary` is a rank file on the machine that starts the job.
     """
     ranks = read_ranks(vocabulary)
 
@@ -134,9 +133,21 @@ def encode(documents: DataFrame, vocabulary: str, keep_tokens: bool = False) ->
                 names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
                 if keep_tokens:
                     columns += [pa.array([[int(t) for t in x.split(",")] if x else [] for x in ids], pa.list_(pa.int32()))]
-                    columns += [pa.array([x.decode() for x in decoded], pa.string())]
-                    names += ["tokens", "decoded"]
+                    names.append("tokens")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return documents.select("doc_id", "text").mapInArrow(encode_batches, schema + (", tokens array<int>, decoded string" if keep_tokens else ""))
+    return documents.select("doc_id", "text").mapInArrow(encode_batches, schema + (", tokens array<int>" if keep_tokens else ""))
+
+
+def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, text) of rows with `tokens`; null tokens give a null text."""
+    ranks = read_ranks(vocabulary)
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = BytePairs(ranks)
+        for batch in batches:
+            texts = [None if tokens is None else pairs.decode(tokens).decode() for tokens in batch.column("tokens").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+    return encoded.select("doc_id", "tokens").mapInArrow(decode_batches, "doc_id long, text string")

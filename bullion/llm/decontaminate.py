@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bullion.session import materialize
+
 #: Bytes of items that one scan looks for; more items take more scans.
 SCAN_BYTES = 16 << 20
 
@@ -107,3 +109,9 @@ def find_items(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0
         hits = scan(documents, [x for x in known if x[1]], edit_share)
         found = hits if found is None else found.union(hits)
     return found
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.07) -> DataFrame:
+    """The rows, with all their columns, that hold no benchmark item."""
+    found = materialize(find_items(documents, benchmark, edit_share).select("doc_id").distinct())
+    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)

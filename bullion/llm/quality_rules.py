@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bullion.llm import vectors
 
@@ -75,7 +76,7 @@ def with_statistics(documents: DataFrame, *kept: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(found[s], pa.float64()) for s in STATISTICS)], names=[*kept, *STATISTICS])
 
     inputs = documents.select(*dict.fromkeys([*kept, "text"]))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in inputs.select(*kept).schema), *(f"{s} double" for s in STATISTICS)])
+    schema = StructType([*inputs.select(*kept).schema, *(StructField(s, DoubleType()) for s in STATISTICS)])
     return inputs.mapInArrow(measure, schema)
 
 
@@ -122,3 +123,9 @@ def fit(sample: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.0
 def score(documents: DataFrame, quality: Column) -> DataFrame:
     """(doc_id, score) for every row, by the column that `fit` returned."""
     return with_statistics(documents, "doc_id").select("doc_id", quality.alias("score"))
+
+
+def keep_good(documents: DataFrame, quality: Column, least: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose probability of label 1 is at least `least`."""
+    measured = with_statistics(documents.select(F.struct("*").alias("document"), "text"), "document")
+    return measured.where(quality >= least).select("document.*")

@@ -83,4 +83,4 @@ def remove_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to, and how many others are like it."""
-    return shingle_join.near_duplicates(spark, table(spark, data_dir, "documents")).drop("row")
+    return shingle_join.near_duplicates(spark, table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")

@@ -172,9 +172,9 @@ def count_links(members: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """(row, doc_id, class_id, n_links) for every row.
+    """(row, doc_id, class_id, n_links, first) for every row.
 
-    class_id is the smallest doc_id of the class; n_links counts the other rows whose texts are at
+    class_id is the smallest doc_id of the class, and `first` marks one row that has it; n_links counts the other rows whose texts are at
     least `similarity` alike, copies included. A null, empty or blank text is a class of its own
     with no links, under its own doc_id. Case is ignored. `row` numbers the rows as stored.
     """
@@ -198,6 +198,16 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
     near = count_links(sets.join(classes, "content"), similarity)
     known = contents.join(classes, "content", "left").join(near, "content", "left").select("content", F.coalesce("class", "content").alias("class"), "copies", F.coalesce("near", F.lit(0)).alias("near"))
     judged = filled.select("row", "doc_id", "content").join(known, "content")
-    names = judged.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    found = judged.join(names, "class").select("row", "doc_id", "class_id", (F.col("copies") - 1 + F.col("near")).alias("n_links"))
-    return found.union(signed.where("prefixes is null").select("row", "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
+    leaders = judged.groupBy("class").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("leader"))
+    found = judged.join(leaders, "class").select(
+        "row", "doc_id", F.col("leader.doc_id").alias("class_id"), (F.col("copies") - 1 + F.col("near")).alias("n_links"), (F.col("row") == F.col("leader.row")).alias("first")
+    )
+    blank = signed.where("prefixes is null")
+    return found.union(blank.select("row", "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.lit(True).alias("first")))
+
+
+def keep_first(spark: SparkSession, documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The rows, with all their columns, without all but the first of each class."""
+    again = materialize(near_duplicates(spark, documents, similarity).where("not first").select(F.col("row").alias("repeated_row")))
+    rows = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    return rows.join(again, F.col("row") == F.col("repeated_row"), "left_anti").select("document.*")
