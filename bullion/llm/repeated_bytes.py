@@ -28,7 +28,7 @@ CHUNK_BYTES = 1 << 20
 #: A byte that UTF-8 never has.
 BREAK = 255
 
-SEGMENT = np.dtype([("anchor", "<u4"), ("doc", "<i8"), ("row", "<i8"), ("start", "<i4"), ("windows", "<u2"), ("known", "?")])
+SEGMENT = np.dtype([("content", "<u8"), ("anchor", "<u4"), ("doc", "<i8"), ("row", "<i8"), ("start", "<i4"), ("windows", "<u2"), ("known", "?")])
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, vectors.SpanHashes]:
@@ -167,7 +167,7 @@ def repeated_anchors(documents: DataFrame, length: int, buckets: int) -> np.ndar
 
 def repeated_spans(spark: SparkSession, documents: DataFrame, length: int) -> DataFrame:
     """(row, start, stop) of bytes covered by strings that occurred before, for rows of (row, doc_id, text)."""
-    buckets = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = 8 * max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     bits = spark.sparkContext.broadcast(repeated_anchors(documents, length, buckets))  # 2^27 bits
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +184,8 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, length: int) -> Da
             # Of equal segments in this batch only the first needs to send its bytes.
             order = np.lexsort((rows["start"], rows["row"], rows["doc"]))
             rows, start, windows, anchor = rows[order], start[order], windows[order], anchor[order]
-            rows["known"] = True
-            rows["known"][np.unique(spans.of(start, start + windows + length - 1), return_index=True)[1]] = False
+            rows["content"], rows["known"] = spans.of(start, start + windows + length - 1), True
+            rows["known"][np.unique(rows["content"], return_index=True)[1]] = False
             bucket = ((anchor >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             numbers, cuts = np.unique(bucket[order], return_index=True)
@@ -204,9 +204,8 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, length: int) -> Da
         begins = np.cumsum(size) - size
         order = np.lexsort((rows["start"], rows["row"], rows["doc"]))
         rows, begins, size = rows[order], begins[order], size[order]
-        content = vectors.SpanHashes(text).of(begins, begins + size)
         first = np.zeros(len(rows), bool)
-        first[np.unique(content, return_index=True)[1]] = True
+        first[np.unique(rows["content"], return_index=True)[1]] = True
         same = rows[~first]
         spans.append((same["row"], same["start"], same["start"] + size[~first]))
         rows, begins, size = rows[first], begins[first], size[first]
