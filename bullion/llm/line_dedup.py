@@ -32,32 +32,24 @@ def place_of(hashed: Column) -> Column:
     return hashed.bitwiseAND(F.lit(TABLE_SIZE - 1)).cast("int")
 
 
-def words_of(line: str) -> Column:
-    return F.array_remove(F.split(F.translate(F.lower(line), "\t\r", "  "), " "), "")
-
-
 def rarity_table(lines: DataFrame) -> bytes:
-    """Frequency of all words in logarithmic steps, 1 to 127, by 16 bits of the word's hash."""
-    words = lines.select(F.explode(words_of("line")).alias("word"))
-    counted = words.groupBy(place_of(F.xxhash64("word")).alias("place")).count()
+    """Frequency of all shingles in logarithmic steps, 1 to 127, by 16 bits of the shingle's hash."""
+    words = lines.select(F.split("line", " ").alias("words")).select("words", F.posexplode("words").alias("place", "word"))
+    shingle = F.xxhash64(*(F.get("words", F.col("place") + k) for k in range(WORDS)))
+    counted = words.where(F.col("place") <= F.size("words") - WORDS).groupBy(place_of(shingle).alias("place")).count()
     table = bytearray(b"\x01" * TABLE_SIZE)
     for x in counted.collect():  # at most TABLE_SIZE rows
-        table[x["place"]] = min(2 * x["count"].bit_length() + 1, 127)
+        table[x["place"]] = min(4 * x["count"].bit_length() + 1, 127)
     return bytes(table)
 
 
 def with_shingles(lines: DataFrame, rarity: bytes) -> DataFrame:
-    """Adds `shingles`: distinct codes that sort by the frequency of the rarest word, then by hash."""
-    code = lambda hashed: F.shiftleft(byte_at(rarity, place_of(hashed)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
-    coded = lines.withColumn("words", F.transform(words_of("line"), lambda w: F.xxhash64(w))).withColumn("words", F.transform("words", code))
-    level = F.lit(127 << 56)
-
-    def shingle(start: Column) -> Column:
-        words = F.slice("words", start, WORDS)
-        return F.array_min(words).bitwiseAND(level).bitwiseOR(F.shiftrightunsigned(F.xxhash64(words), 8))
-
+    """Adds `shingles`: distinct codes of five words between single spaces, which sort by frequency, then by hash."""
+    words = F.split("line", " ")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (WORDS - 1), F.lit(1)))
-    return coded.withColumn("shingles", F.array_sort(F.array_distinct(F.transform(starts, shingle)))).drop("words")
+    hashed = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, WORDS))))
+    code = lambda x: F.shiftleft(byte_at(rarity, place_of(x)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(x, 8))
+    return lines.withColumn("words", words).withColumn("shingles", F.sort_array(F.transform(hashed, code))).drop("words")
 
 
 def least_overlap(similarity: float, sizes: Column) -> Column:
