@@ -74,7 +74,7 @@ QUOTE_ITEMS = "array<struct<price:string,currency:string,updatedAt:string>>"
 _CLOSE_THEN_BRACKET = r"\}\s*\]"
 
 
-def parse_documents(df: DataFrame, text: str) -> DataFrame:
+def parse_documents(df: DataFrame, text: str, fail_with: Column | None = None) -> DataFrame:
     """Parse the JSON text column ``text`` of ``df``, once per row in the common case.
 
     Adds ``_quote`` (the quote fields as strings) and ``_one_object`` (true when
@@ -89,6 +89,10 @@ def parse_documents(df: DataFrame, text: str) -> DataFrame:
     Catalyst does not push a filter on generated columns below a generator,
     so a later filter on ``_one_object`` or a quote field reads these columns
     instead of copying the parse into the filter.
+
+    With ``fail_with``, a text that is not exactly one JSON object fails the
+    job with that message. The check is part of the parse itself, below the
+    generator, so no filter on a quote field can drop the row before it.
     """
     cols = df.columns
     t = F.col(text)
@@ -100,7 +104,6 @@ def parse_documents(df: DataFrame, text: str) -> DataFrame:
         .otherwise(F.lit(True))
         .alias("_member_ok"),
     )
-    fenced = parsed.select(F.inline(F.array(F.struct(*cols, "_items", "_member_ok"))))
     first = F.get(F.col("_items"), 0)
     one_object = (
         t.isNotNull()
@@ -108,6 +111,10 @@ def parse_documents(df: DataFrame, text: str) -> DataFrame:
         & first.isNotNull()
         & F.col("_member_ok")
     )
+    items = F.col("_items")
+    if fail_with is not None:
+        items = F.when(F.coalesce(one_object, F.lit(False)), items).otherwise(F.raise_error(fail_with))
+    fenced = parsed.select(F.inline(F.array(F.struct(*cols, items.alias("_items"), "_member_ok"))))
     return fenced.select(*cols, first.alias("_quote"), F.coalesce(one_object, F.lit(False)).alias("_one_object"))
 
 

@@ -69,9 +69,8 @@ def iso_instant(c: Column | str) -> Column:
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time of an instant, whatever the session time zone."""
-    return F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz")
-    )
+    seconds = (F.unix_micros(_col(ts).cast("timestamp")) / F.lit(1_000_000).cast("decimal(20,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(ts: Column | str) -> Column:

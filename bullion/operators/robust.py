@@ -40,7 +40,7 @@ def _passes_all(bounds: str, z: float):
     )
 
 
-def sigma_clipped_monthly_stats(obs: DataFrame, z: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def sigma_clipped_monthly_stats(obs: DataFrame, z: float = 3.0) -> DataFrame:
     """Per currency and month: counts, rounds, and mean, deviation and range after clipping."""
     prices = materialize(
         obs.select(
@@ -65,7 +65,7 @@ def sigma_clipped_monthly_stats(obs: DataFrame, z: float = 3.0, max_rounds: int
         "sigma_clip",
         "groups",
     )
-    for _ in range(max_rounds):
+    while True:
         active = groups.where("active").select(*GROUP, "bounds", "n_kept", "n_rounds")
         kept = prices.join(active.select(*GROUP, "bounds"), GROUP).where(_passes_all("bounds", z))
         stats = _round_stats(kept)

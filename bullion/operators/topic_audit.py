@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bullion.functions.text import iso_instant, utc_wall_clock
+from bullion.functions.text import iso_instant
 from bullion.sources.topic import RECORD_KEY, classify_records, payload_text
 
 # Offsets per window range in the partition audit.
@@ -119,9 +119,9 @@ def tick_file_audit(files: DataFrame, root: str = "stream_data") -> DataFrame:
     """
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     stamp = F.regexp_extract(name, r"^gold_price_([0-9]{8}_[0-9]{6})\.json$", 1)
-    stamp_valid = F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).isNotNull() & (
-        F.date_format(F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")), "yyyyMMdd_HHmmss") == stamp
-    )
+    # Read as UTC, a stamp can't fall into a clock change of the session's time zone.
+    instant = F.regexp_replace(stamp, "^(....)(..)(..)_(..)(..)(..)$", "$1-$2-$3T$4:$5:$6Z").try_cast("timestamp")
+    stamp_valid = instant.isNotNull()
     audited = files.select(
         "path",
         "landed_at",
@@ -130,7 +130,7 @@ def tick_file_audit(files: DataFrame, root: str = "stream_data") -> DataFrame:
         (
             name.rlike(TICK_NAME)
             & stamp_valid
-            & (F.date_format(utc_wall_clock("landed_at"), "yyyyMMdd_HHmmss") != stamp)
+            & (F.unix_seconds("landed_at") != F.unix_seconds(instant))
         ).alias("stamp_mismatch"),
     )
     return audited.where(F.col("in_subfolder") | F.col("bad_name") | F.col("stamp_mismatch"))

@@ -16,14 +16,12 @@ observations. Every step is lazy; each job runs one plan from the scans.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.functions.stamps import DEFAULT_RUN_TS
-from bullion.session import materialize
 from bullion.operators.dashboard import observations as dashboard_observations
 from bullion.operators.refine import build_silver, normalize_history, normalize_ticks
 from bullion.operators.star import stage_prices, star_prices
@@ -34,46 +32,9 @@ from bullion.functions.quotes import quote_currency, quote_price, quote_time_tex
 TICK_FIELDS = ["price", "currency", "updated_at"]
 
 
-# Spread copies made in this process: (application, input path, size, mtime) -> folder.
-_SPREAD_COPIES: dict[tuple, str] = {}
-
-
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` of a data folder, spread over the cluster."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    key = _input_key(spark, path)
-    if key is not None and key in _SPREAD_COPIES:
-        return spark.read.parquet(_SPREAD_COPIES[key])
-    df = spark.read.parquet(path)
-    spread = spread_scan(df, name)
-    if key is not None and spread.inputFiles() != df.inputFiles():
-        _SPREAD_COPIES[key] = spread.inputFiles()[0].rsplit("/", 1)[0]
-    return spread
-
-
-def _input_key(spark: SparkSession, path: str) -> tuple | None:
-    """Identity of a local input file, so a spread copy is made once per version of it."""
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" in local or not os.path.isfile(local):
-        return None
-    info = os.stat(local)
-    return (spark.sparkContext.applicationId, os.path.abspath(local), info.st_size, info.st_mtime_ns)
-
-
-def spread_scan(df: DataFrame, name: str = "input") -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A Parquet file is split by row group, so an input written as one big row
-    group is read by a single task, and every filter on it (JSON decoding is
-    the costly part here) is pushed into that task, even past a repartition.
-    Such an input is small by construction; it is rewritten once as one file
-    per core in the shared folder and read from there. An input of many files
-    already has enough splits and is scanned in place.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return materialize(df.repartition(cores), "spread", name)
+    """Scan the Parquet table ``name`` of a data folder."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def topic_quotes(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:

@@ -41,9 +41,8 @@ def land_quote_stream(
     checkpoint: str | None = None,
 ) -> DataFrame:
     """Land every topic record once into the raw zone (bad ones into its quarantine); return the raw zone."""
-    root = fresh_path(spark, "landing")
-    target = zone or f"{root}/zone"
-    landing.land_topic(topic_stream(spark, data_dir), target, checkpoint or f"{root}/_checkpoint")
+    target = zone or fresh_path(spark, "landing", "zone")
+    landing.land_topic(topic_stream(spark, data_dir), target, checkpoint or f"{target}/_checkpoint")
     return landing.read_raw_zone(spark, target)
 
 
@@ -68,49 +67,60 @@ def replay_topic_range(
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
-    """Append the topic's new distinct observations to silver; return silver."""
-    root = fresh_path(spark, "stream_silver")
-    path = silver_path or f"{root}/silver"
+    """Append the topic's new distinct observations to silver; return silver.
+
+    A later call with the same ``silver_path`` resumes after the last one.
+    """
+    path = silver_path or fresh_path(spark, "stream_silver")
     records = topic_stream(spark, data_dir)
-    continuous.append_silver(records, path, f"{root}/_checkpoint/silver")
-    continuous.quarantine_stream(records, f"{root}/quarantine", f"{root}/_checkpoint/quarantine")
+    continuous.append_silver(records, path, f"{path}/_checkpoint/silver")
+    continuous.quarantine_stream(records, f"{path}/_quarantine", f"{path}/_checkpoint/quarantine")
     return read_silver(spark, path)
 
 
-def _published_view(spark: SparkSession, data_dir: str, view: DataFrame, table: str) -> DataFrame:
-    root = fresh_path(spark, "stream_views", table)
+def _published_view(spark: SparkSession, view: DataFrame, table: str, root: str | None) -> DataFrame:
+    """Publish each batch of a view; a later call with the same ``root`` resumes after the last one."""
+    root = root or fresh_path(spark, "stream_views", table)
     continuous.publish_each_batch(view, table, f"{root}/_checkpoint")
     return spark.table(table)
 
 
-def stream_daily_stats(spark: SparkSession, data_dir: str, table: str = "stream_daily_stats") -> DataFrame:
+def stream_daily_stats(
+    spark: SparkSession, data_dir: str, table: str = "stream_daily_stats", root: str | None = None
+) -> DataFrame:
     """Daily statistics per currency kept current from the topic."""
     view = continuous.daily_stats_view(topic_stream(spark, data_dir))
-    return _published_view(spark, data_dir, view, table).select(
+    return _published_view(spark, view, table, root).select(
         "currency", "event_date", "n_obs", "avg_price", "min_price", "max_price"
     )
 
 
-def stream_latest_price(spark: SparkSession, data_dir: str, table: str = "stream_latest_price") -> DataFrame:
+def stream_latest_price(
+    spark: SparkSession, data_dir: str, table: str = "stream_latest_price", root: str | None = None
+) -> DataFrame:
     """The current price per currency by quote time."""
     view = continuous.latest_price_view(topic_stream(spark, data_dir))
-    return _published_view(spark, data_dir, view, table)
+    return _published_view(spark, view, table, root)
 
 
-def stream_hourly_ohlc(spark: SparkSession, data_dir: str, table: str = "stream_hourly_ohlc") -> DataFrame:
+def stream_hourly_ohlc(
+    spark: SparkSession, data_dir: str, table: str = "stream_hourly_ohlc", root: str | None = None
+) -> DataFrame:
     """Hourly open, high, low and close per currency by quote time."""
     view = continuous.hourly_ohlc_view(topic_stream(spark, data_dir))
-    return _published_view(spark, data_dir, view, table)
+    return _published_view(spark, view, table, root)
 
 
-def stream_lateness_monitor(spark: SparkSession, data_dir: str, table: str = "stream_lateness_monitor") -> DataFrame:
+def stream_lateness_monitor(
+    spark: SparkSession, data_dir: str, table: str = "stream_lateness_monitor", root: str | None = None
+) -> DataFrame:
     """Arrivals and quote delays per arrival hour."""
     view = continuous.lateness_view(topic_stream(spark, data_dir))
-    return _published_view(spark, data_dir, view, table)
+    return _published_view(spark, view, table, root)
 
 
 def stream_price_spike_alerts(
-    spark: SparkSession, data_dir: str, threshold: float = 0.05, table: str = "stream_price_spike_alerts"
+    spark: SparkSession, data_dir: str, threshold: float = 0.05, table: str = "stream_price_spike_alerts", root: str | None = None
 ) -> DataFrame:
     """Quotes that jump more than ``threshold`` from the currency's previous quote.
 
@@ -118,7 +128,7 @@ def stream_price_spike_alerts(
     sink, exactly-once); alerts are then recomputed over the store, so a late
     tick lands where its quote time falls and the alerts follow the final order.
     """
-    root = fresh_path(spark, "stream_spikes")
+    root = root or fresh_path(spark, "stream_spikes")
     store = f"{root}/ticks"
     ticks = continuous.timed_tick_stream(topic_stream(spark, data_dir)).select(*continuous.TICK_KEY)
     continuous.append_rows(ticks.dropDuplicates(continuous.TICK_KEY), store, f"{root}/_checkpoint")
@@ -127,9 +137,9 @@ def stream_price_spike_alerts(
     return spark.table(table)
 
 
-def stream_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dimension_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Insert new currencies and dates into their dimensions as they stream in; return currencies."""
-    root = fresh_path(spark, "stream_dims")
+    root = root or fresh_path(spark, "stream_dims")
     records = topic_stream(spark, data_dir)
     continuous.append_rows(
         continuous.currency_dimension_stream(records), f"{root}/dim_currency", f"{root}/_checkpoint/currency"
@@ -140,18 +150,18 @@ def stream_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("currency_id INT, currency_name STRING, symbol STRING").parquet(f"{root}/dim_currency")
 
 
-def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append one fact row per new silver stream row; return the fact table."""
-    root = fresh_path(spark, "stream_fact")
+    root = root or fresh_path(spark, "stream_fact")
     continuous.append_rows(continuous.fact_stream(topic_stream(spark, data_dir)), f"{root}/fact", f"{root}/_checkpoint")
     return spark.read.schema(
         "date_id INT, time_id INT, currency_id INT, price DOUBLE, exchangeRate DECIMAL(2,1)"
     ).parquet(f"{root}/fact")
 
 
-def stream_tick_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tick_file_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Parse raw-zone tick files incrementally, each once; return what was ingested."""
-    root = fresh_path(spark, "tick_ingest")
+    root = root or fresh_path(spark, "tick_ingest")
     files = read_tick_file_dump(spark, data_dir, "tick_files.parquet")
     parsed = parse_tick_files(files, keep=("landed_at",))
     continuous.append_rows(parsed, f"{root}/ticks", f"{root}/_checkpoint")

@@ -46,10 +46,6 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
 def publish_table(
     df: DataFrame,
     name: str,
@@ -69,6 +65,10 @@ def publish_table(
     else:
         writer = df.write.format(format).mode("errorifexists")
     writer.save(target)
+    if partition_by and spark.read.schema(df.schema).format(format).load(target).isEmpty():
+        # Without partitions there are no files to read the schema from.
+        target = fresh_path(spark, "tables", name)
+        spark.createDataFrame([], df.schema).write.format(format).mode("errorifexists").save(target)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {format}.`{target}`")
     return target
 

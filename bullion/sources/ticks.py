@@ -3,9 +3,9 @@
 Files are read whole (``wholetext``), recursively, keeping only names that end
 in ``.json``; Spark packs many small files into one task, so listing, not
 reading, dominates and the work spreads over the cluster by file splits. A file
-whose content is not exactly one JSON object fails the read: the check sits in
-a filter, which the optimizer can neither prune nor move past a limit, so no
-downstream projection can skip it.
+whose content is not exactly one JSON object fails the read: the parse itself
+raises, ahead of any filter on the quote's fields, and a filter on the result
+keeps the parse in plans that need no field, such as counts.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def parse_tick_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Fails the job on a file that is not exactly one JSON object. ``keep`` names
     extra input columns to carry through, such as ``landed_at``.
     """
-    parsed = parse_documents(files.where(F.col("path").endswith(".json")).select("path", *keep, "content"), "content")
+    named = files.where(F.col("path").endswith(".json")).select("path", *keep, "content")
+    parsed = parse_documents(named, "content", fail_with=F.concat(F.lit("corrupt tick file: "), F.col("path")))
     return reject_corrupt(parsed).select(
         "path",
         *keep,
