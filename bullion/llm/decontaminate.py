@@ -75,7 +75,7 @@ def scan(documents: DataFrame, items: list[tuple[int, str]], edit_share: float)
                 text = plain(text.as_py())
                 best: dict[int, int] = {}
                 tried: dict[int, int] = {}
-                for end, (size, found) in automaton.iter(text):
+                for end, (size, found) in automaton.iter(text) if places else ():
                     for number, place in found:
                         start, budget = end + 1 - size - place, budgets[number]
                         # Hits that lie within the same stretch of text need one comparison.

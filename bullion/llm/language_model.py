@@ -261,7 +261,7 @@ def score(spark: SparkSession, documents: DataFrame, held_out: Column) -> DataFr
             sums = [np.bincount(text, x, n) for x in (total, base_known[place], seen_known[place])]
             row, rest = batch.column("row").to_numpy(), np.flatnonzero(place < 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("row", "doc_id", "held_out")] + [pa.array(np.bincount(text, minlength=n)), *map(pa.array, sums), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema
+                [batch.column(c) for c in ("row", "doc_id", "held_out")] + [pa.array(np.bincount(text, minlength=n)), *(pa.array(x.astype(float)) for x in sums), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema
             )
             asked = np.zeros(len(rest), TOKENS)
             asked["hash"], asked["row"] = hashes[rest], row[text[rest]]
@@ -280,7 +280,7 @@ def score(spark: SparkSession, documents: DataFrame, held_out: Column) -> DataFr
         row, text = np.unique(wanted["row"], return_inverse=True)
         found = counts[place]
         sums = [np.bincount(text, x, len(row)) for x in (rare_chance(found["count"], found["tables"]), np.log10(found["count"] + 1.0), found["count"] > 0)]
-        return pa.table({"row": row, "score": sums[0], "base": sums[1], "known": sums[2]})
+        return pa.table({"row": row, **{name: x.astype(float) for name, x in zip(("score", "base", "known"), sums)}})
 
     asked = scored.where("bucket is not null").select("bucket", "rows").groupBy("bucket")
     looked_up = asked.cogroup(corpus.counts.select("bucket", "rows").groupBy("bucket")).applyInArrow(look_up, "row long, score double, base double, known double")
