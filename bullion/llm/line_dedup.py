@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from bullion.session import materialize
 
 WORDS = 5
-TABLE_SIZE = 1 << 16
+#: Places of lookup tables. Rows carry them by value, so they stay small.
+TABLE_SIZE = 1 << 12
 
 
 def read_lines(documents: DataFrame) -> DataFrame:
@@ -23,33 +24,33 @@ def read_lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"^\s*(?:\S+\s+){4}\S")).withColumn("content", F.xxhash64("line"))
 
 
-def byte_at(table: bytes, place: Column) -> Column:
-    """One byte below 128 of a lookup table that is part of the plan."""
-    return F.ascii(F.substring(F.lit(table), place + 1, F.lit(1)).cast("string"))
+def lookup_table(values: DataFrame) -> Column:
+    """(place, value) as one array with a value for each of TABLE_SIZE places, 0 where there is none."""
+    stored = materialize(values)
+    places = values.sparkSession.range(TABLE_SIZE).join(stored, F.col("id") == F.col("place"), "left")
+    pairs = F.sort_array(F.collect_list(F.struct("id", F.coalesce("value", F.lit(0)).alias("value"))))
+    return places.agg(F.transform(pairs, lambda x: x["value"])).scalar()
 
 
 def place_of(hashed: Column) -> Column:
     return hashed.bitwiseAND(F.lit(TABLE_SIZE - 1)).cast("int")
 
 
-def rarity_table(lines: DataFrame) -> bytes:
-    """Frequency of all shingles in logarithmic steps, 1 to 127, by 16 bits of the shingle's hash."""
+def rarity_table(lines: DataFrame) -> Column:
+    """Frequency of all shingles in logarithmic steps, below 128, by 12 bits of the shingle's hash."""
     words = lines.select(F.split("line", " ").alias("words")).select("words", F.posexplode("words").alias("place", "word"))
     shingle = F.xxhash64(*(F.get("words", F.col("place") + k) for k in range(WORDS)))
     counted = words.where(F.col("place") <= F.size("words") - WORDS).groupBy(place_of(shingle).alias("place")).count()
-    table = bytearray(b"\x01" * TABLE_SIZE)
-    for x in counted.collect():  # at most TABLE_SIZE rows
-        table[x["place"]] = min(4 * x["count"].bit_length() + 1, 127)
-    return bytes(table)
+    return lookup_table(counted.select("place", F.least(F.floor(4 * F.log2("count")), F.lit(127)).cast("int").alias("value")))
 
 
-def with_shingles(lines: DataFrame, rarity: bytes) -> DataFrame:
+def with_shingles(lines: DataFrame, rarity: Column) -> DataFrame:
     """Adds `shingles`: distinct codes of five words between single spaces, which sort by frequency, then by hash."""
     words = F.split("line", " ")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (WORDS - 1), F.lit(1)))
     hashed = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, WORDS))))
-    code = lambda x: F.shiftleft(byte_at(rarity, place_of(x)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(x, 8))
-    return lines.withColumn("words", words).withColumn("shingles", F.sort_array(F.transform(hashed, code))).drop("words")
+    code = lambda x: F.shiftleft(F.get("rarity", place_of(x)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(x, 8))
+    return lines.withColumns({"words": words, "rarity": rarity}).withColumn("shingles", F.sort_array(F.transform(hashed, code))).drop("words", "rarity")
 
 
 def least_overlap(similarity: float, sizes: Column) -> Column:
@@ -72,13 +73,14 @@ def similar_contents(lines: DataFrame, similarity: float) -> DataFrame:
     sized = (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9) & (rest >= least_overlap(similarity, F.col("a.size") + F.col("b.size")))
     pairs = materialize(first.join(later, (F.col("a.token") == F.col("b.token")) & earlier & sized).select(F.col("a.content").alias("first"), F.col("b.content").alias("later")).distinct())
 
-    # A lookup table of fixed size keeps most lines without a pair out of the join that fetches the texts.
-    involved = pairs.select(F.explode(F.array("first", "later")).alias("content")).distinct()
-    table = bytearray(b"\x01" * TABLE_SIZE * 16)
-    place = F.shiftrightunsigned("content", 44).cast("int")
-    for x in involved.select(place.alias("place")).distinct().toLocalIterator():
-        table[x["place"]] = 2
-    texts = lines.where(byte_at(bytes(table), place) == 2).join(involved, "content", "left_semi").groupBy("content").agg(F.max("line").alias("line"))
+    # A bit table of fixed size keeps most lines without a pair out of the join that fetches the texts.
+    involved = materialize(pairs.select(F.explode(F.array("first", "later")).alias("content")).distinct())
+    bit = F.shiftrightunsigned("content", 46)
+    place, within = F.shiftrightunsigned(bit, 6).cast("int"), bit.bitwiseAND(F.lit(63)).cast("int")
+    bits = lookup_table(involved.groupBy(place.alias("place")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), within)).alias("value")))
+    maybe = F.call_function("getbit", F.get("bits", place), within) == 1
+    texts = lines.select("content", "line").withColumn("bits", bits).where(maybe).select("content", "line")
+    texts = texts.join(involved, "content", "left_semi").groupBy("content").agg(F.max("line").alias("line"))
     texts = with_shingles(texts, rarity).select("content", "shingles")
     both = pairs.join(texts.withColumnsRenamed({"content": "first", "shingles": "x"}), "first").join(texts.withColumnsRenamed({"content": "later", "shingles": "y"}), "later")
     common = F.size(F.array_intersect("x", "y"))
