@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 LEAF_BYTES = 48
-CACHED_PIECES = 300_000
+CACHED_PIECES = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,9 +37,28 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.none = max(self.tokens) + 1
 
     def merge(self, data: bytes) -> list[int]:
         """Tokens after merging the pair of lowest rank, the leftmost first, until no pair is a token."""
+        return self.merge_short(data) if len(data) <= LEAF_BYTES else self.merge_long(data)
+
+    def merge_short(self, data: bytes) -> list[int]:
+        """Looks for the lowest rank among all pairs each time, which is quickest for a few bytes."""
+        rank, none = self.ranks.get, self.none
+        cuts = list(range(len(data) + 1))
+        pairs = [rank(data[i : i + 2], none) for i in cuts[:-2]]
+        while pairs and (low := min(pairs)) < none:
+            i = pairs.index(low)
+            del cuts[i + 1], pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(data[cuts[i] : cuts[i + 2]], none)
+            if i:
+                pairs[i - 1] = rank(data[cuts[i - 1] : cuts[i + 1]], none)
+        return [self.ranks[data[i:j]] for i, j in zip(cuts, cuts[1:])]
+
+    def merge_long(self, data: bytes) -> list[int]:
+        """Keeps the pairs in a heap."""
         rank, size = self.ranks.get, len(data)
         end = list(range(1, size + 1))
         before = list(range(-1, size))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bullion.session import materialize
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -62,6 +64,7 @@ def host_reputation(outcomes: DataFrame, accepted_share: float = 0.5, z: float =
     """
     counted = outcomes.where("host is not null and bad is not null")
     hosts = counted.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("double")).alias("bad"))
+    hosts = materialize(hosts)  # outcomes may be costly, and each level reads the counts
     hosts = hosts.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
     totals = hosts.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()
     overall = ((totals["bad"] or 0) + 1) / ((totals["pages"] or 0) + 2)
