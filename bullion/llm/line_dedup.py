@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from bullion.session import materialize
 
 WORDS = 5
-#: Places of lookup tables. Rows carry them by value, so they stay small.
+#: Places of the table of frequencies. Rows carry it by value, so it stays small.
 TABLE_SIZE = 1 << 12
+#: Words of 64 bits in the table that filters lines by content.
+BIT_WORDS = 1 << 16
 
 
 def read_lines(documents: DataFrame) -> DataFrame:
@@ -24,10 +26,10 @@ def read_lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"^\s*(?:\S+\s+){4}\S")).withColumn("content", F.xxhash64("line"))
 
 
-def lookup_table(values: DataFrame) -> Column:
-    """(place, value) as one array with a value for each of TABLE_SIZE places, 0 where there is none."""
+def lookup_table(values: DataFrame, size: int) -> Column:
+    """(place, value) as one array with a value for each of `size` places, 0 where there is none."""
     stored = materialize(values)
-    places = values.sparkSession.range(TABLE_SIZE).join(stored, F.col("id") == F.col("place"), "left")
+    places = values.sparkSession.range(size).join(stored, F.col("id") == F.col("place"), "left")
     pairs = F.sort_array(F.collect_list(F.struct("id", F.coalesce("value", F.lit(0)).alias("value"))))
     return places.agg(F.transform(pairs, lambda x: x["value"])).scalar()
 
@@ -41,7 +43,7 @@ def rarity_table(lines: DataFrame) -> Column:
     words = lines.select(F.split("line", " ").alias("words")).select("words", F.posexplode("words").alias("place", "word"))
     shingle = F.xxhash64(*(F.get("words", F.col("place") + k) for k in range(WORDS)))
     counted = words.where(F.col("place") <= F.size("words") - WORDS).groupBy(place_of(shingle).alias("place")).count()
-    return lookup_table(counted.select("place", F.least(F.floor(4 * F.log2("count")), F.lit(127)).cast("int").alias("value")))
+    return lookup_table(counted.select("place", F.least(F.floor(4 * F.log2("count")), F.lit(127)).cast("int").alias("value")), TABLE_SIZE)
 
 
 def with_shingles(lines: DataFrame, rarity: Column) -> DataFrame:
@@ -58,33 +60,61 @@ def least_overlap(similarity: float, sizes: Column) -> Column:
     return F.ceil(F.lit(similarity / (1 + similarity)) * sizes - 1e-9)
 
 
-def similar_contents(lines: DataFrame, similarity: float) -> DataFrame:
-    """(content) of lines that are similar to another one which appears earlier."""
-    rarity = rarity_table(lines)
+def shared_prefixes(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """One row per distinct line and shingle of its prefix that another line has too.
+
+    doc_id and line_no say where the line appears first. `hub` is the line of the shingle's group
+    that has it nearest to the start of its prefix: of near copies, one with the fewest changes.
+    """
     size = F.size("shingles")
     prefix = F.slice("shingles", 1, (size - F.ceil(similarity * size - 1e-9) + 1).cast("int"))
     tokens = with_shingles(lines, rarity).select("content", "doc_id", "line_no", size.alias("size"), F.posexplode(prefix).alias("place", "token"))
-    # Equal lines count once; a shingle that only one line has can't make a pair.
-    distinct = tokens.repartition("token").groupBy("token", "content", "size", "place").agg(F.min("doc_id").alias("doc_id"), F.min("line_no").alias("line_no"))
-    shared = materialize(distinct.withColumn("lines", F.count("*").over(Window.partitionBy("token"))).where("lines > 1").drop("lines"))
-    first, later = shared.alias("a"), shared.alias("b")
-    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    earlier = F.struct("a.doc_id", "a.line_no", "a.content") < F.struct("b.doc_id", "b.line_no", "b.content")
-    sized = (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9) & (rest >= least_overlap(similarity, F.col("a.size") + F.col("b.size")))
-    pairs = materialize(first.join(later, (F.col("a.token") == F.col("b.token")) & earlier & sized).select(F.col("a.content").alias("first"), F.col("b.content").alias("later")).distinct())
+    distinct = tokens.repartition("token").groupBy("token", "content", "size", "place").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
+    group = Window.partitionBy("token")
+    hub = F.min(F.struct("place", "at", "content", "size")).over(group)
+    return materialize(distinct.withColumns({"lines": F.count("*").over(group), "hub": hub}).where("lines > 1").drop("lines"))
+
+
+def may_be_similar(similarity: float, one: str, other: str) -> Column:
+    """Whether the lengths of two lines, and the places of a shingle they share, allow the similarity."""
+    size, other_size = F.col(f"{one}.size"), F.col(f"{other}.size")
+    rest = F.least(size - F.col(f"{one}.place"), other_size - F.col(f"{other}.place"))
+    return (F.least(size, other_size) >= similarity * F.greatest(size, other_size) - 1e-9) & (rest >= least_overlap(similarity, size + other_size))
+
 
+def confirmed(lines: DataFrame, rarity: Column, pairs: DataFrame, similarity: float) -> DataFrame:
+    """(content) of the later lines of those (first, later) pairs whose whole shingle sets are similar."""
+    pairs = materialize(pairs.distinct())
     # A bit table of fixed size keeps most lines without a pair out of the join that fetches the texts.
     involved = materialize(pairs.select(F.explode(F.array("first", "later")).alias("content")).distinct())
-    bit = F.shiftrightunsigned("content", 46)
+    bit = F.shiftrightunsigned("content", 64 - 6 - BIT_WORDS.bit_length() + 1)
     place, within = F.shiftrightunsigned(bit, 6).cast("int"), bit.bitwiseAND(F.lit(63)).cast("int")
-    bits = lookup_table(involved.groupBy(place.alias("place")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), within)).alias("value")))
-    maybe = F.call_function("getbit", F.get("bits", place), within) == 1
-    texts = lines.select("content", "line").withColumn("bits", bits).where(maybe).select("content", "line")
+    bits = lookup_table(involved.groupBy(place.alias("place")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), within)).alias("value")), BIT_WORDS)
+    texts = lines.select("content", "line").where(F.call_function("getbit", F.get(bits, place), within) == 1)
     texts = texts.join(involved, "content", "left_semi").groupBy("content").agg(F.max("line").alias("line"))
     texts = with_shingles(texts, rarity).select("content", "shingles")
     both = pairs.join(texts.withColumnsRenamed({"content": "first", "shingles": "x"}), "first").join(texts.withColumnsRenamed({"content": "later", "shingles": "y"}), "later")
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(common >= similarity * (F.size("x") + F.size("y") - common) - 1e-9).select(F.col("later").alias("content")).distinct()
+    return materialize(both.where(common >= similarity * (F.size("x") + F.size("y") - common) - 1e-9).select(F.col("later").alias("content")).distinct())
+
+
+def similar_contents(lines: DataFrame, similarity: float) -> DataFrame:
+    """(content) of lines that are similar to another one which appears earlier.
+
+    Each line is compared with the hubs of its groups first, which settles most near copies in
+    a number of pairs that grows with the lines. Only lines still open meet the rest of a group.
+    """
+    rarity = rarity_table(lines)
+    shared = shared_prefixes(lines, rarity, similarity)
+    line, hub = F.struct("at", "content"), F.struct("hub.at", "hub.content")
+    with_hub = shared.alias("a").where((F.col("content") != F.col("hub.content")) & may_be_similar(similarity, "a", "hub"))
+    with_hub = with_hub.select(F.least(line, hub)["content"].alias("first"), F.greatest(line, hub)["content"].alias("later"))
+    settled = confirmed(lines, rarity, with_hub, similarity)
+
+    still_open = shared.where("content != hub.content").join(settled, "content", "left_anti").alias("b")
+    earlier = F.struct("a.at", "a.content") < F.struct("b.at", "b.content")
+    others = shared.where("content != hub.content").alias("a").join(still_open, (F.col("a.token") == F.col("b.token")) & earlier & may_be_similar(similarity, "a", "b"))
+    return settled.union(confirmed(lines, rarity, others.select(F.col("a.content").alias("first"), F.col("b.content").alias("later")), similarity)).distinct()
 
 
 def remove_similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
