@@ -12,8 +12,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+import re
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -21,8 +25,11 @@ from pyspark.sql import DataFrame
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Ends before a space that follows a visible ASCII character. No match of SPLIT crosses these, nor looks past them.
+WORD_END = re.compile(r"(?<=[!-~])(?= )")
+
 LEAF_BYTES = 48
-CACHED_PIECES = 500_000
+CACHED_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -113,20 +120,35 @@ class BytePairs:
         return b"".join([self.tokens[t] for t in tokens])
 
 
-class Pieces(dict):
-    """Token ids as text, their number and their bytes for each piece seen, up to a bound."""
+class Words(dict):
+    """Token ids, the same as text, and their bytes for each word seen (a text's part between ends), up to a bound."""
 
     def __init__(self, pairs: BytePairs):
         super().__init__()
         self.pairs = pairs
+        self.split = regex.compile(SPLIT)
+        self.pieces: dict[str, list[int]] = {}  # the same letters come with different marks around them
 
-    def __missing__(self, piece: str) -> tuple[str, int, bytes]:
-        if len(self) >= CACHED_PIECES:
+    def __missing__(self, word: str) -> tuple[list[int], str, bytes]:
+        if len(self) >= CACHED_WORDS:
             self.clear()
-        tokens = self.pairs.encode_piece(piece.encode())
-        found = self[piece] = (",".join(map(str, tokens)), len(tokens), self.pairs.decode(tokens))
+        tokens = [t for piece in self.split.findall(word) for t in self.pieces.get(piece) or self.encode_piece(piece)]
+        found = self[word] = (tokens, ",".join(map(str, tokens)), self.pairs.decode(tokens))
         return found
 
+    def encode_piece(self, piece: str) -> list[int]:
+        if len(self.pieces) >= CACHED_WORDS:
+            self.pieces.clear()
+        tokens = self.pieces[piece] = self.pairs.encode_piece(piece.encode())
+        return tokens
+
+    def encode(self, text: str) -> tuple[list[int], str, bytes]:
+        """The same for a whole text."""
+        if not text:
+            return [], "", b""
+        tokens, ids, decoded = zip(*map(self.__getitem__, WORD_END.split(text)))
+        return list(chain.from_iterable(tokens)), ",".join(ids), b"".join(decoded)
+
 
 def encode(documents: DataFrame, vocabulary: str, keep_tokens: bool = False) -> DataFrame:
     """Tokens of every row's whole text: doc_id, n_tokens, ids_sha256 (of the ids joined by commas), decoded_sha256.
@@ -136,22 +158,23 @@ def encode(documents: DataFrame, vocabulary: str, keep_tokens: bool = False) ->
     ranks = read_ranks(vocabulary)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, split = Pieces(BytePairs(ranks)), regex.compile(SPLIT)
+        words = Words(BytePairs(ranks))
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                counts, ids, decoded = [], [], []
+                counts, ids, decoded, tokens = [], [], [], array("i")
                 for text in part.column("text"):
-                    found = [pieces[p] for p in split.findall(text.as_py() or "")]
-                    counts.append(sum([x[1] for x in found]))
-                    ids.append(",".join([x[0] for x in found]))
-                    decoded.append(b"".join([x[2] for x in found]))
-                columns = [part.column("doc_id"), pa.array(counts, pa.int64())]
-                columns += [pa.array([hashlib.sha256(x.encode()).hexdigest() for x in ids], pa.string())]
-                columns += [pa.array([hashlib.sha256(x).hexdigest() for x in decoded], pa.string())]
+                    found = words.encode(text.as_py() or "")
+                    counts.append(len(found[0]))
+                    ids.append(hashlib.sha256(found[1].encode()).hexdigest())
+                    decoded.append(hashlib.sha256(found[2]).hexdigest())
+                    if keep_tokens:
+                        tokens.extend(found[0])
+                columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
                 names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
                 if keep_tokens:
-                    columns += [pa.array([[int(t) for t in x.split(",")] if x else [] for x in ids], pa.list_(pa.int32()))]
+                    ends = pa.array([0, *accumulate(counts)], pa.int32())
+                    columns.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(tokens, np.int32))))
                     names.append("tokens")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
