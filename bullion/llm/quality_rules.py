@@ -25,6 +25,9 @@ Rule = tuple[tuple[int, str, float], ...]
 
 STATISTICS = ["words", "word_length", "upper", "digits", "symbols", "stops", "bars", "breaks", "distinct_words", "distinct_lines"]
 
+#: Fitting passes over the bounded sample many times, and each pass costs a task for every partition.
+FIT_PARTITIONS = 8
+
 #: Kind of each byte: 0 other, 1 upper case, 2 digit, 3 symbol, 4 stop or comma, 5 bar, 6 line end.
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[65:91], _KINDS[48:58] = 1, 2
@@ -104,7 +107,7 @@ def fit(sample: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.0
 
     With no rows it is one half; with one label only, the share of that label, smoothed.
     """
-    rows = with_statistics(sample, "label").persist()
+    rows = with_statistics(sample, "label").repartition(FIT_PARTITIONS).persist()
     counts = {x["label"]: x["count"] for x in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         rows.unpersist()
