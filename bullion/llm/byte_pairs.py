@@ -121,33 +121,36 @@ class BytePairs:
 
 
 class Words(dict):
-    """Token ids, the same as text, and their bytes for each word seen (a text's part between ends), up to a bound."""
+    """Token ids, the same as text, and their bytes for each word seen (a text's part between ends), up to a bound.
+
+    All are tuples, strings and bytes, which Python's garbage collector needn't visit again and again.
+    """
 
     def __init__(self, pairs: BytePairs):
         super().__init__()
         self.pairs = pairs
         self.split = regex.compile(SPLIT)
-        self.pieces: dict[str, list[int]] = {}  # the same letters come with different marks around them
+        self.pieces: dict[str, tuple[int, ...]] = {}  # the same letters come with different marks around them
 
-    def __missing__(self, word: str) -> tuple[list[int], str, bytes]:
+    def __missing__(self, word: str) -> tuple[tuple[int, ...], str, bytes]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        tokens = [t for piece in self.split.findall(word) for t in self.pieces.get(piece) or self.encode_piece(piece)]
+        tokens = tuple([t for piece in self.split.findall(word) for t in self.pieces.get(piece) or self.encode_piece(piece)])
         found = self[word] = (tokens, ",".join(map(str, tokens)), self.pairs.decode(tokens))
         return found
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
         if len(self.pieces) >= CACHED_WORDS:
             self.pieces.clear()
-        tokens = self.pieces[piece] = self.pairs.encode_piece(piece.encode())
+        tokens = self.pieces[piece] = tuple(self.pairs.encode_piece(piece.encode()))
         return tokens
 
-    def encode(self, text: str) -> tuple[list[int], str, bytes]:
+    def encode(self, text: str) -> tuple[tuple[int, ...], str, bytes]:
         """The same for a whole text."""
         if not text:
-            return [], "", b""
+            return (), "", b""
         tokens, ids, decoded = zip(*map(self.__getitem__, WORD_END.split(text)))
-        return list(chain.from_iterable(tokens)), ",".join(ids), b"".join(decoded)
+        return tuple(chain.from_iterable(tokens)), ",".join(ids), b"".join(decoded)
 
 
 def encode(documents: DataFrame, vocabulary: str, keep_tokens: bool = False) -> DataFrame:

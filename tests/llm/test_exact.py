@@ -83,6 +83,30 @@ def test_similar_lines(spark, no_documents):
     assert line_dedup.remove_similar_lines(no_documents).count() == 0
 
 
+def test_similar_lines_in_a_group_of_near_copies(spark):
+    choose, lines = random.Random(5), []
+    for k in range(60):
+        words = [f"word{i}" for i in range(60)]
+        for _ in range(choose.randint(0, 3)):
+            words[choose.randrange(60)] = f"other{choose.randrange(9)}"
+        lines.append(" ".join(words))
+    sets = [{tuple(x.split()[i : i + 5]) for i in range(56)} for x in lines]
+    expected = [any(len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for a in range(b)) for b in range(60)]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.remove_similar_lines(documents).orderBy("doc_id").collect()
+    assert [x["n_removed"] == 1 for x in found] == expected
+
+
+def test_words_encode_as_their_text_does(vocabulary):
+    ranks = byte_pairs.read_ranks(vocabulary)
+    words = byte_pairs.Words(byte_pairs.BytePairs(ranks))
+    expected = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    choose = random.Random(4)
+    for _ in range(3000):
+        text = "".join(choose.choice(["a", "b's", "'s", "'", " ", "  ", "\n", "\t", ".", "1", "\u00e9", "\x1c", "\x85", "\u3000", " x"]) for _ in range(choose.randint(0, 14)))
+        assert list(words.encode(text)[0]) == expected.encode_ordinary(text)
+
+
 def test_least_edits():
     def plain(item, text):
         row = [0] * (len(text) + 1)
