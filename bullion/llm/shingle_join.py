@@ -3,8 +3,9 @@
 Each tree orders texts by a sequence of MinHash values, so texts that share a long prefix
 are likely to be alike. Prefixes start long and get shorter until the expected share of
 found pairs at the wanted similarity reaches the target. A group with a common prefix links
-each member to its first and to its neighbour, never all pairs. Links are verified on the
-full shingle sets, and connected texts form a class.
+each member to its first and to its neighbour. Links are verified on the full shingle sets,
+and connected texts form a class. Most groups are then in one class; in the others, each
+text outside the largest class is compared with the whole group.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ BLOCK_TEXTS = 512
 MATRIX_COLUMNS = 8192
 
 ENTRY = np.dtype([("prefix", "<u8"), ("content", "<i8")])
+MEMBER = np.dtype([("prefix", "<u8"), ("class", "<i8"), ("content", "<i8")])
 
 
 def depths(similarity: float, recall: float) -> range:
@@ -135,6 +137,90 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def alike(column: pa.ChunkedArray, similarity: float) -> np.ndarray:
+    """Matrix of the packed shingle sets that have at least the wanted similarity to each other."""
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in column]
+    size = np.array([len(x) for x in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of one text only can't be common.
+    number = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[column]
+    text = np.repeat(np.arange(len(sets)), size)[number >= 0]
+    number = number[number >= 0]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(number, kind="stable")
+    text, number = text[order], number[order]
+    for low in range(0, int(number.max(initial=-1)) + 1, MATRIX_COLUMNS):
+        a, b = np.searchsorted(number, [low, low + MATRIX_COLUMNS])
+        held = np.zeros((len(sets), min(MATRIX_COLUMNS, int(number[-1]) + 1 - low)), np.float32)
+        held[text[a:b], number[a:b] - low] = 1
+        common += held @ held.T
+    near = common >= similarity * (size[:, None] + size - common) - 1e-6
+    np.fill_diagonal(near, False)
+    return near
+
+
+def divided_groups(entries: np.ndarray) -> pa.Table:
+    """Members of the groups with a common prefix that are in several classes, dealt into blocks.
+
+    Members outside the group's largest class come first, in the blocks below `open`. Groups
+    of up to three are left out: links to the first and to the neighbour are all their pairs.
+    """
+    entries = np.sort(entries, order=["prefix", "class", "content"])
+    prefix, kind = entries["prefix"], entries["class"]
+    starts = np.flatnonzero(np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (kind[1:] != kind[:-1])])[: len(entries)])
+    length = np.diff(starts, append=len(entries))
+    _, group, runs = np.unique(prefix[starts], return_inverse=True, return_counts=True)
+    size = np.bincount(group, length, len(runs)).astype(np.int64)
+    largest = np.zeros(len(starts), bool)
+    largest[np.lexsort((length, group))[np.cumsum(runs) - 1]] = True
+    outside = size - length[largest]
+    chosen = np.repeat(((runs > 1) & (size > 3))[group], length)
+    group, settled = np.repeat(group, length)[chosen], np.repeat(largest, length)[chosen]
+    order = np.lexsort((settled, group))
+    group, entries = group[order], entries[chosen][order]
+    rank = np.arange(len(group)) - np.searchsorted(group, group)
+    columns = {"block": rank // BLOCK_TEXTS, "blocks": -(-size[group] // BLOCK_TEXTS), "open": -(-outside[group] // BLOCK_TEXTS)}
+    return pa.table({"prefix": entries["prefix"].astype(np.int64), "content": entries["content"], **{name: x.astype(np.int32) for name, x in columns.items()}})
+
+
+def missed_links(contents: DataFrame, sets: DataFrame, similarity: float, buckets: int) -> DataFrame:
+    """(a, b): links that join classes whose texts are similar and share a prefix, for (content, class, prefixes).
+
+    Each pair of blocks of a group is compared in a task of its own, which gives at most one link for each text.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 4096):
+                part = batch.slice(low, 4096)
+                # Texts with a common longer prefix share the shortest one of the tree too.
+                prefix = np.frombuffer(b"".join(x.as_py() for x in part.column("prefixes")), np.uint64).reshape(part.num_rows, TREES, -1)[:, :, 0].ravel()
+                entries = np.zeros(len(prefix), MEMBER)
+                entries["prefix"] = prefix
+                for name in ("class", "content"):
+                    entries[name] = np.repeat(part.column(name).to_numpy(), TREES)
+                yield vectors.scattered((prefix % np.uint64(buckets)).astype(np.int64), entries)
+
+    def divide(key: tuple, group: pa.Table) -> pa.Table:
+        return divided_groups(vectors.gathered(group.column("rows"), MEMBER))
+
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
+        near, content = alike(group.column("set"), similarity), group.column("content").to_numpy()
+        least, before = np.arange(len(content)), None
+        while before is None or np.any(least != before):
+            before = least
+            least = np.minimum(least, np.where(near, least, len(least)).min(1))
+            least = least[least]
+        joined = np.flatnonzero(least != np.arange(len(least)))
+        return pa.table({"a": content[least[joined]], "b": content[joined]})
+
+    dealt = contents.select("content", "class", "prefixes").mapInArrow(deal, "bucket int, rows binary").groupBy("bucket")
+    members = materialize(dealt.applyInArrow(divide, "prefix long, content long, block int, blocks int, open int"))
+    members = members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    members = members.select("prefix", "content", "open", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).where("i < open")
+    return members.join(sets.select("content", "set"), "content").groupBy("prefix", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
 def count_links(members: DataFrame, similarity: float) -> DataFrame:
     """(content, near): rows with another text that is similar, for (content, class, copies, set).
 
@@ -147,23 +233,7 @@ def count_links(members: DataFrame, similarity: float) -> DataFrame:
     dealt = dealt.select("*", other).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
 
     def compare(key: tuple, group: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in group.column("set")]
-        size, block = np.array([len(x) for x in sets]), group.column("block").to_numpy()
-        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        # Shingles of one text only can't be common.
-        number = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[column]
-        text = np.repeat(np.arange(len(sets)), size)[number >= 0]
-        number = number[number >= 0]
-        common = np.zeros((len(sets), len(sets)), np.float32)
-        order = np.argsort(number, kind="stable")
-        text, number = text[order], number[order]
-        for low in range(0, int(number.max(initial=-1)) + 1, MATRIX_COLUMNS):
-            a, b = np.searchsorted(number, [low, low + MATRIX_COLUMNS])
-            held = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
-            held[text[a:b], number[a:b] - low] = 1
-            common += held @ held.T
-        near = common >= similarity * (size[:, None] + size - common) - 1e-6
-        np.fill_diagonal(near, False)
+        near, block = alike(group.column("set"), similarity), group.column("block").to_numpy()
         if key[1].as_py() != key[2].as_py():
             near &= block[:, None] != block
         return pa.table({"content": group.column("content"), "near": (near @ group.column("copies").to_numpy()).astype(np.int64)})
@@ -183,7 +253,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
     signed = materialize(sign(rows, depths(similarity, recall)))
     filled = signed.where("prefixes is not null")
     contents = filled.groupBy("content").agg(F.min("row").alias("row"), F.count("*").alias("copies"))
-    links = materialize(forest_links(signed.join(contents.select("row"), "row", "left_semi").where("prefixes is not null"), buckets))
+    distinct = signed.join(contents.select("row"), "row", "left_semi").where("prefixes is not null")
+    links = materialize(forest_links(distinct, buckets))
 
     linked = links.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(contents, "content")
 
@@ -195,6 +266,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
 
     sets = materialize(rows.join(linked, "row").select("content", "copies", "text").mapInArrow(read_sets, "content long, copies long, set binary"))
     classes = connected(verified(links, sets, similarity))
+    labelled = sets.select("content").join(classes, "content", "left").select("content", F.coalesce("class", "content").alias("class"))
+    missed = materialize(missed_links(distinct.join(labelled, "content"), sets, similarity, buckets))
+    if not missed.isEmpty():
+        classes = connected(missed.union(classes.where("content != class").select("content", "class")))
     near = count_links(sets.join(classes, "content"), similarity)
     known = contents.join(classes, "content", "left").join(near, "content", "left").select("content", F.coalesce("class", "content").alias("class"), "copies", F.coalesce("near", F.lit(0)).alias("near"))
     judged = filled.select("row", "doc_id", "content").join(known, "content")

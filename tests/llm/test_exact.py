@@ -73,6 +73,20 @@ def test_near_duplicate_classes(spark, documents, no_documents):
     assert shingle_join.near_duplicates(spark, no_documents).count() == 0
 
 
+def test_copies_that_are_only_similar_to_their_original(spark):
+    choose, words = random.Random(3), [f"word{k}" for k in range(600)]
+    texts = [words]
+    for k in range(1, 200):
+        places = set(choose.sample(range(5, 595), 10))
+        texts.append([f"edit{k}x{i}" if i in places else word for i, word in enumerate(words)])
+    sets = [{tuple(x[i : i + 5]) for i in range(596)} for x in texts]
+    links = [sum(a is not b and len(a & b) >= 0.8 * len(a | b) for b in sets) for a in sets]
+    assert links[0] == 199 and sum(links) < 1000
+    documents = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    found = shingle_join.near_duplicates(spark, documents).orderBy("doc_id").collect()
+    assert [(x["class_id"], x["n_links"]) for x in found] == [(0, n) for n in links]
+
+
 def test_similar_lines(spark, no_documents):
     line = " ".join(f"word{k}" for k in range(50))
     near = line.replace("word49", "other")
