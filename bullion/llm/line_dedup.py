@@ -4,6 +4,7 @@ A line is the set of its five-word shingles, rarest first. Two lines of n and m
 with a Jaccard similarity of t share at least t / (1 + t) * (n + m) of them, so they meet
 in a short prefix of both. Only pairs whose lengths and whose places of a common shingle
 leave room for that many are compared in full. The later line of a similar pair goes.
+A line of one to four words has one shingle, the whole line, so only its copies are similar.
 """
 
 from __future__ import annotations
@@ -21,9 +22,14 @@ BIT_WORDS = 1 << 16
 
 
 def read_lines(documents: DataFrame) -> DataFrame:
-    """(row, doc_id, line_no, line, content) of every line with at least five words; content is its hash."""
+    """(row, doc_id, line_no, line, short, content) of every line that isn't blank.
+
+    content is the line's hash; short lines, of fewer than five words, have it without regard to white space.
+    """
     lines = documents.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"^\s*(?:\S+\s+){4}\S")).withColumn("content", F.xxhash64("line"))
+    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("short", ~F.col("line").rlike(r"^\s*(?:\S+\s+){4}\S"))
+    words = F.regexp_replace(F.regexp_replace("line", r"^\s+|\s+$", ""), r"\s+", " ")
+    return lines.withColumn("content", F.xxhash64(F.when(F.col("short"), words).otherwise(F.col("line"))))
 
 
 def lookup_table(values: DataFrame, size: int) -> Column:
@@ -121,13 +127,13 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataF
     """Removes each line that is similar to one that appears earlier, in any document.
 
     Earlier means a smaller doc_id (null first), then a smaller line number. Returns the columns
-    of `documents` with the text that is left, and n_lines and n_removed. Lines with fewer than
-    five words stay. A null text stays null. The documents have to come from a stored table,
+    of `documents` with the text that is left, and n_lines and n_removed. Blank lines stay. A null
+    text stays null. The documents have to come from a stored table,
     which gives its rows in the same order each time.
     """
     rows = documents.drop("row", "removed", "n_lines", "n_removed").withColumn("row", F.monotonically_increasing_id())
     lines = read_lines(rows)
-    similar = similar_contents(lines, similarity).withColumn("similar", F.lit(True))
+    similar = similar_contents(lines.where("not short"), similarity).withColumn("similar", F.lit(True))
     copy = F.row_number().over(Window.partitionBy("content").orderBy("doc_id", "line_no", "row"))
     judged = lines.select("row", "doc_id", "line_no", "content").withColumn("copy", copy).join(similar, "content", "left")
     removed = judged.where("copy > 1 or similar").groupBy("row").agg(F.collect_set("line_no").alias("removed"))

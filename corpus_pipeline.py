@@ -19,9 +19,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts lines that are similar to earlier ones, and documents that have nothing else."""
+    """Cuts lines that are similar to earlier ones, and documents that have nothing else but blank lines."""
     cut = line_dedup.remove_similar_lines(docs)
-    left = cut.where("n_removed = 0 or trim(text) != ''").withColumn("n_chars", F.length("text").cast("long"))
+    left = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
     return left.select(*docs.columns)
 
 

@@ -93,10 +93,16 @@ def test_similar_lines(spark, no_documents):
     rows = [(1, f"{line}\nshort one"), (2, f"short one\n{near}\n{line}"), (3, f"{line} and quite a lot of other words that make it another line altogether"), (4, None), (5, "")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = {x["doc_id"]: (x["text"], x["n_removed"]) for x in line_dedup.remove_similar_lines(documents).collect()}
-    assert found == {1: (rows[0][1], 0), 2: ("short one", 2), 3: (rows[2][1], 0), 4: (None, 0), 5: ("", 0)}
+    assert found == {1: (rows[0][1], 0), 2: ("", 3), 3: (rows[2][1], 0), 4: (None, 0), 5: ("", 0)}
     assert line_dedup.remove_similar_lines(no_documents).count() == 0
 
 
+def test_copies_of_short_lines(spark):
+    rows = [(1, "Contents\n\nRead more here"), (2, "contents\n\n Read  more here\r\nNew\nNew"), (3, "Contents\n\nNew")]
+    found = line_dedup.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(x["text"], x["n_removed"]) for x in found] == [(rows[0][1], 0), ("contents\n\nNew", 2), ("", 2)]
+
+
 def test_similar_lines_in_a_group_of_near_copies(spark):
     choose, lines = random.Random(5), []
     for k in range(60):
