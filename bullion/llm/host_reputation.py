@@ -3,7 +3,7 @@
 Reputation is a beta-binomial posterior of the share of bad pages. Its prior shrinks
 from the host to the registered domain, to the suffix and to all pages; how strongly
 is estimated from how much the groups of each level differ. A host is blocked when
-even the lower bound of its posterior lies above the accepted share.
+even the lower bound of its posterior lies above the share of bad pages among all.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def prior_strength(groups: DataFrame) -> float:
     return min(max(1 / max(share, 1e-3) - 1, 0.5), 1000.0)
 
 
-def host_reputation(outcomes: DataFrame, accepted_share: float = 0.5, z: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """One row per host of (host, bad): bad_share (posterior mean), bad_bound (its lower bound) and host_verdict.
 
     Rows with a null host or outcome don't count. Levels: host, its last two labels, its last label, all pages.
@@ -79,7 +79,7 @@ def host_reputation(outcomes: DataFrame, accepted_share: float = 0.5, z: float =
     domains = posterior(domains, "share")
     hosts = posterior(hosts.join(domains.select("domain", F.col("share").alias("prior")), "domain"), "bad_share")
     bound = F.col("bad_share") - z * F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("weight") + 1))
-    return hosts.select("host", "bad_share", bound.alias("bad_bound"), F.when(bound > accepted_share, BLOCK).otherwise(ALLOW).alias("host_verdict"))
+    return hosts.select("host", "bad_share", bound.alias("bad_bound"), F.when(bound > overall, BLOCK).otherwise(ALLOW).alias("host_verdict"))
 
 
 def looks_bad(html: str = "html", junk_share: float = 0.2) -> Column:

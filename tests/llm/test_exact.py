@@ -178,4 +178,8 @@ def test_urls(spark):
     bad = spark.createDataFrame([(k, f"http://{'bad' if k % 2 else 'good'}.org/{k}") for k in range(80)], "page_id long, url string")
     verdicts = host_reputation.filter_urls(bad, {}, (F.col("page_id") % 2).cast("int")).select("host", "verdict").distinct()
     assert {tuple(x) for x in verdicts.collect()} == {("bad.org", "block"), ("good.org", "allow")}
+    worse = spark.range(2000).select(F.col("id").alias("page_id"), F.format_string("http://h%d.org/", F.col("id") % 10).alias("url"))
+    often_bad = F.when(F.col("url") == "http://h3.org/", F.col("page_id") % 30 < 10).otherwise(F.col("page_id") % 200 < 10).cast("int")
+    verdicts = host_reputation.filter_urls(worse, {}, often_bad).where("verdict = 'block'").select("host").distinct()
+    assert [x["host"] for x in verdicts.collect()] == ["h3.org"]
     assert host_reputation.filter_urls(pages.limit(0), rules, F.lit(0)).count() == 0
