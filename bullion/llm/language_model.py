@@ -1,20 +1,20 @@
 """Perplexity of texts under a hierarchical Pitman-Yor model of the corpus.
 
-Words that hold at least HEAD_SHARE of all tokens are classes of their own, and all
-others share one. Each class has a restaurant for the class that follows it; all of
-these draw their dishes from one parent restaurant. Within the shared class, a further
-restaurant over the whole vocabulary serves the words. The number of tables that serve
-each dish is sampled by Gibbs sweeps, and probabilities are averaged over sweeps and chains.
-
-Counts cover every training token. Their table grows with the corpus and stays
-distributed: words travel to the counts of their hash bucket, except for the bounded
-number of words that hold at least KNOWN_SHARE of all tokens.
+Each word has a restaurant for the words that follow it. All of these draw their dishes
+from one restaurant over the vocabulary, and that one from a uniform choice among the known
+words and one unknown. How many tables serve each dish is sampled by Gibbs sweeps.
+
+Counts cover every pair of neighbouring words of the training texts. With a = (count - discount
+* tables) of a pair, b the weight that its context leaves to new tables and p the chance of the
+word alone, the pair's chance is (a + b * p) / total. Its logarithm is the sum of a value of
+the context, one of the word, and log(1 + a / (b * p)) for a known pair. So a text's score is a sum of
+values of its words and pairs, which are looked up in one distributed table by hash
+bucket, except for the bounded number that hold at least KNOWN_SHARE of all tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,27 +24,14 @@ from pyspark.sql import functions as F
 from bullion.llm import vectors
 from bullion.session import materialize
 
-HEAD_SHARE, KNOWN_SHARE = 2e-3, 2e-5
+KNOWN_SHARE = 2e-5
 DISCOUNT, STRENGTH = 0.7, 1.0
 END = np.uint64(1)
 
-COUNTS = np.dtype([("hash", "<u8"), ("count", "<i8"), ("tables", "<f4")])
+VALUES = np.dtype([("hash", "<u8"), ("count", "<i8"), ("value", "<f4")])
 TOKENS = np.dtype([("hash", "<u8"), ("row", "<i8")])
 
 
-class Corpus(NamedTuple):
-    """Word counts by hash bucket, their totals, and the frequent words."""
-
-    counts: DataFrame
-    tokens: int
-    types: int
-    rare_tokens: int
-    rare_types: int
-    rare_tables: float
-    known: np.ndarray
-    heads: np.ndarray
-
-
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text index and hash of each token: lower-cased words between white space, and an end for each text."""
     data, offsets = vectors.text_bytes(column)
@@ -57,39 +44,27 @@ def buckets(hashes: np.ndarray, count: int) -> np.ndarray:
     return (hashes % np.uint64(count)).astype(np.int64)
 
 
-def summed(rows: np.ndarray) -> np.ndarray:
-    """One row per hash, with the sum of its counts."""
-    rows = np.sort(rows, order="hash")
-    first = np.flatnonzero(np.concatenate([[True], rows["hash"][1:] != rows["hash"][:-1]])[: len(rows)])
-    out = rows[first].copy()
-    if len(first):
-        out["count"] = np.add.reduceat(rows["count"], first)
-    return out
+def contexts(hashes: np.ndarray) -> np.ndarray:
+    """The token before each one; the end of a text comes before the first of the next."""
+    return np.concatenate([[END], hashes[:-1]])
+
 
+def pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return vectors.mixed(context * np.uint64(0x9E3779B97F4A7C15) + word)
 
-def count_words(documents: DataFrame, bucket_count: int) -> DataFrame:
-    """(bucket, rows): the packed count of every word of the texts, by hash bucket."""
+
+def count_pairs(documents: DataFrame) -> DataFrame:
+    """(context, word, count) of all neighbouring tokens."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(0, COUNTS)
         for batch in vectors.slices(batches):
-            hashes, count = np.unique(tokens(batch.column("text"))[1], return_counts=True)
-            more = np.zeros(len(hashes), COUNTS)
-            more["hash"], more["count"] = hashes, count
-            held = np.concatenate([held, more])
-            if len(held) > 1_500_000:
-                held = summed(held)
-                if len(held) > 750_000:
-                    yield vectors.scattered(buckets(held["hash"], bucket_count), held)
-                    held = held[:0]
-        held = summed(held)
-        yield vectors.scattered(buckets(held["hash"], bucket_count), held)
-
-    def merge(key: tuple, group: pa.Table) -> pa.Table:
-        rows = summed(vectors.gathered(group.column("rows"), COUNTS))
-        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "rows": [rows.tobytes()]})
+            word = tokens(batch.column("text"))[1]
+            context = contexts(word)
+            _, first, count = np.unique(pair_hashes(context, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(count)], names=["context", "word", "count"])
 
-    return documents.select("text").mapInArrow(count_batches, "bucket int, rows binary").groupBy("bucket").applyInArrow(merge, "bucket int, rows binary")
+    counted = documents.select("text").mapInArrow(count_batches, "context long, word long, count long")
+    return counted.groupBy("context", "word").agg(F.sum("count").alias("count"))
 
 
 def seat(counts: np.ndarray, base: np.ndarray, others: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -119,109 +94,91 @@ def reseat(state: tuple[np.ndarray, np.ndarray], counts: np.ndarray, base: np.nd
     return np.where(taken, tables, state[0]), np.where(taken, weight, state[1])
 
 
-def sample_transitions(pairs: np.ndarray, seed: int, sweeps: int = 12, burn_in: int = 4) -> np.ndarray:
-    """Probability of each class after each class, averaged over the sweeps of one chain."""
-    random, size = np.random.default_rng(seed), len(pairs)
-    context, dish = np.nonzero(pairs)
-    counts, parent = pairs[context, dish], np.full(size, 1 / size)
-    served = np.bincount(context, minlength=size).astype(float)
-    state = seat(counts, parent[dish], served[context] - 1, random)
-    above, mean = None, np.zeros(pairs.shape)
-    for sweep in range(sweeps):
-        served = np.bincount(context, state[0], size)
-        state = reseat(state, counts, parent[dish], served[context] - state[0], random)
-        customers = np.bincount(dish, state[0], size).astype(np.int64)
-        level = np.full(size, 1 / size)
-        others = np.full(size, float(np.count_nonzero(customers))) if above is None else above[0].sum() - above[0]
-        above = seat(customers, level, others, random)
-        parent = (customers - DISCOUNT * above[0] + (STRENGTH + DISCOUNT * above[0].sum()) * level) / (STRENGTH + customers.sum())
-        if sweep >= burn_in:
-            served = np.bincount(context, state[0], size)
-            chance = (STRENGTH + DISCOUNT * served)[:, None] * parent
-            chance[context, dish] += counts - DISCOUNT * state[0]
-            mean += chance / (STRENGTH + pairs.sum(1))[:, None]
-    return mean / (sweeps - burn_in)
-
-
-def read_corpus(documents: DataFrame, bucket_count: int) -> Corpus:
-    """Counts all words and samples the tables of the restaurant that serves the rare ones."""
-    counts = materialize(count_words(documents, bucket_count))
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_chances(words: DataFrame, types: int) -> tuple[DataFrame, float]:
+    """Adds each word's `chance` in the restaurant over the vocabulary, by its customers; and the chance of an unknown word."""
+    level = 1 / (types + 1)
+
+    def seat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = vectors.gathered(batch.column("rows"), COUNTS)
-            yield pa.RecordBatch.from_pydict({"tokens": [int(rows["count"].sum())], "types": [len(rows)]})
+            customers = batch.column("customers").to_numpy()
+            random, base = np.random.default_rng(len(customers)), np.full(len(customers), level)
+            # Words are dealt by hash, so the other batches have about as many tables for each.
+            state = seat(customers, base, np.full(len(customers), float(types)), random)
+            for _ in range(4):
+                state = reseat(state, customers, base, state[0].mean() * types - state[0], random)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(state[0])], names=["word", "count", "customers", "tables"])
 
-    sums = counts.mapInArrow(totals, "tokens long, types long").agg(F.sum("tokens"), F.sum("types")).first()
-    all_tokens, types = sums[0] or 0, sums[1] or 0
-    head_count = max(HEAD_SHARE * all_tokens, 2)
+    seated = materialize(words.select("word", "count", "customers").mapInArrow(seat_batches, "word long, count long, customers long, tables double"))
+    sums = seated.agg(F.sum("customers"), F.sum("tables")).first()
+    total, fresh = STRENGTH + (sums[0] or 0), (STRENGTH + DISCOUNT * (sums[1] or 0)) * level
+    return seated.select("word", "count", ((F.col("customers") - DISCOUNT * F.col("tables") + fresh) / total).alias("chance")), fresh / total
 
-    def seat_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def seat_pairs(pairs: DataFrame) -> DataFrame:
+    """One sweep over pairs (context, word, count, tables, served, chance): the last number of tables, and the mean as `tables`."""
+
+    def seat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bucket, blob in zip(batch.column("bucket").to_pylist(), batch.column("rows")):
-                rows, random = np.frombuffer(blob.as_py(), COUNTS).copy(), np.random.default_rng(bucket)
-                rare = np.flatnonzero((rows["count"] < head_count) & (rows["hash"] != END))
-                number, base = rows["count"][rare], np.full(len(rare), 0.5 / types)
-                # The hash deals dishes evenly, so the other buckets have about as many tables as this one.
-                state = seat(number, base, np.full(len(rare), float(len(rare) * bucket_count)), random)
-                mean = np.zeros(len(rare))
-                for _ in range(4):
-                    state = reseat(state, number, base, state[0].sum() * bucket_count - state[0], random)
-                    mean += state[0] / 4
-                rows["tables"][rare] = mean
-                frequent = rows[(rows["count"] >= max(KNOWN_SHARE * all_tokens, 2)) | (rows["hash"] == END)]
-                yield pa.RecordBatch.from_pydict(
-                    {"bucket": pa.array([bucket], pa.int32()), "rows": [rows.tobytes()], "known": [frequent.tobytes()], "rare_tokens": [int(number.sum())], "rare_types": [len(rare)], "rare_tables": [float(mean.sum())]}
-                )
-
-    seated = materialize(counts.mapInArrow(seat_rare, "bucket int, rows binary, known binary, rare_tokens long, rare_types long, rare_tables double"))
-    rare = seated.agg(F.sum("rare_tokens"), F.sum("rare_types"), F.sum("rare_tables")).first()
-    # By their share, at most 1 / KNOWN_SHARE words are frequent, however large the corpus is.
-    known = np.sort(np.frombuffer(b"".join(bytes(x["known"]) for x in seated.select("known").collect()), COUNTS), order="hash")
-    if not np.any(known["hash"] == END):
-        known = np.sort(np.concatenate([known, np.array([(END, 0, 0)], COUNTS)]), order="hash")
-    heads = np.flatnonzero((known["count"] >= head_count) | (known["hash"] == END))
-    return Corpus(seated, all_tokens, types, rare[0] or 0, rare[1] or 0, rare[2] or 0.0, known, heads)
+            count, tables, served, chance = (batch.column(c).to_numpy() for c in ("count", "tables", "served", "chance"))
+            random, others = np.random.default_rng(len(count)), np.maximum(served - tables, 0)
+            state, mean = seat(count, chance, others, random), np.zeros(len(count))
+            for _ in range(4):
+                state = reseat(state, count, chance, others, random)
+                mean += state[0] / 4
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("context", "word", "count")), pa.array(mean), pa.array(state[0].astype(np.int64))], names=["context", "word", "count", "tables", "last"])
 
+    return pairs.mapInArrow(seat_batches, "context long, word long, count long, tables double, last long")
 
-def find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Place of each hash in `known`, or -1."""
-    place = np.minimum(np.searchsorted(known["hash"], hashes), len(known) - 1)
-    return np.where(known["hash"][place] == hashes, place, -1)
 
+def fit(documents: DataFrame, sweeps: int = 2) -> tuple[DataFrame, int, int, float]:
+    """(hash, count, value, share) of all words and pairs, then the number of tokens and of words, and the chance of an unknown word.
 
-def classes(corpus_known: np.ndarray, heads: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Class of each token by its place in the known words: 0 for the shared class."""
-    number = np.zeros(len(corpus_known) + 1, np.int64)
-    number[heads] = np.arange(1, len(heads) + 1)
-    return number[place]
+    Values are logarithms to base 10, those of words relative to an unknown word. A pair's count is 0.
+    """
+    pairs = materialize(count_pairs(documents))
+    words = materialize(pairs.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("customers")))
+    served = materialize(pairs.groupBy("context").agg(F.count("*").cast("double").alias("served")))
+    sums = words.agg(F.sum("count"), F.count("*")).first()
+    all_tokens, types = sums[0] or 0, sums[1]
+    # A pair that occurs once has one table.
+    repeated, customers, tables = pairs.where("count > 1").withColumn("tables", F.lit(1.0)), words, served
+    for _ in range(sweeps):
+        chances, _ = word_chances(customers, types)
+        repeated = materialize(seat_pairs(repeated.select("context", "word", "count", "tables").join(tables, "context").join(chances.select("word", "chance"), "word")))
+        more = repeated.groupBy("word").agg(F.sum(F.col("last") - 1).alias("more"))
+        customers = words.join(more, "word", "left").withColumn("customers", F.col("customers") + F.coalesce("more", F.lit(0)))
+        more = repeated.groupBy("context").agg(F.sum(F.col("tables") - 1).alias("more"))
+        tables = materialize(served.join(more, "context", "left").select("context", (F.col("served") + F.coalesce("more", F.lit(0.0))).alias("served")))
+    chances, unknown = word_chances(customers, types)
+
+    left = STRENGTH + DISCOUNT * F.col("served")
+    of_words = chances.join(tables.withColumnRenamed("context", "word"), "word").select(
+        F.col("word").alias("hash"), "count", F.log10(F.col("chance") / unknown * left / (STRENGTH + F.col("count"))).cast("float").alias("value"), (F.col("count") / all_tokens if all_tokens else F.lit(0.0)).alias("share")
+    )
+    seated = pairs.where("count = 1").withColumn("tables", F.lit(1.0)).union(repeated.select("context", "word", "count", "tables"))
+    gain = F.log10(1 + (F.col("count") - DISCOUNT * F.col("tables")) / (left * F.col("chance")))
+    of_pairs = seated.join(tables, "context").join(chances.select("word", "chance"), "word").select("context", "word", "count", gain.cast("float").alias("value"))
 
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, count = (batch.column(c).to_numpy() for c in ("context", "word", "count"))
+            hashes = pair_hashes(context.view(np.uint64), word.view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.zeros(len(count), np.int64)), batch.column("value"), pa.array(count / all_tokens)], names=["hash", "count", "value", "share"])
 
-def transitions(documents: DataFrame, corpus: Corpus, chains: int = 4) -> np.ndarray:
-    """Probability of each class after each class, averaged over independent chains that run side by side."""
-    known, heads = corpus.known, corpus.heads
-    size, end = len(heads) + 1, int(classes(known, heads, find(known, np.array([END])))[0])
+    return materialize(of_words.union(of_pairs.mapInArrow(name, "hash long, count long, value float, share double"))), all_tokens, types, unknown
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(size * size, np.int64)
-        for batch in vectors.slices(batches):
-            kind = classes(known, heads, find(known, tokens(batch.column("text"))[1]))
-            pairs += np.bincount(np.concatenate([[end], kind[:-1]]) * size + kind, minlength=size * size)
-        seen = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], names=["pair", "count"])
 
-    counted = documents.select("text").mapInArrow(count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toPandas()
-    pairs = np.zeros(size * size, np.int64)  # at most (1 / HEAD_SHARE + 2) squared
-    pairs[counted["pair"]] = counted["count"]
-    pairs = pairs.reshape(size, size)
+def packed(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    rows = np.zeros(table.num_rows, VALUES)
+    rows["hash"] = table.column("hash").to_numpy().view(np.uint64)
+    rows["count"], rows["value"] = table.column("count").to_numpy(), table.column("value").to_numpy()
+    return rows
 
-    def run_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for seed in batch.column("id").to_pylist():
-                yield pa.RecordBatch.from_pydict({"chance": [sample_transitions(pairs, seed).astype(np.float32).tobytes()]})
 
-    found = documents.sparkSession.range(0, chains, 1, chains).mapInArrow(run_chains, "chance binary").collect()
-    return np.mean([np.frombuffer(x["chance"], np.float32) for x in found], axis=0).reshape(size, size)
+def find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Place of each hash in `known`, or -1."""
+    place = np.minimum(np.searchsorted(known["hash"], hashes), len(known) - 1)
+    return np.where(known["hash"][place] == hashes, place, -1)
 
 
 def score(spark: SparkSession, documents: DataFrame, held_out: Column) -> DataFrame:
@@ -229,39 +186,31 @@ def score(spark: SparkSession, documents: DataFrame, held_out: Column) -> DataFr
 
     Returns doc_id, held_out, n_tokens, n_known (seen in training), train_tokens, base_score (log10
     probability by add-one word frequencies) and score (by the model). A null text is empty and has
-    only its end. Repeated rows are scored, and counted, each. Half of what a new table in the
-    restaurant of rare words may serve is for unseen words.
+    only its end. Repeated rows are scored, and counted, each.
     """
     bucket_count = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
     training = rows.where(~F.col("held_out"))
-    corpus = read_corpus(training, bucket_count)
-    chance = np.log10(transitions(training, corpus))
-    known, heads, all_tokens = corpus.known, corpus.heads, corpus.tokens
-    end = int(classes(known, heads, find(known, np.array([END])))[0])
-    new_table = (STRENGTH + DISCOUNT * corpus.rare_tables) / 2
-    base_total = np.log10(corpus.tokens + corpus.types + 1)
-
-    def rare_chance(count: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        fresh = np.where(count > 0, new_table / max(corpus_rare_types, 1), new_table)
-        return np.log10((count - DISCOUNT * tables + fresh) / (STRENGTH + corpus_rare_tokens))
-
-    corpus_rare_types, corpus_rare_tokens = corpus.rare_types, corpus.rare_tokens
+    values, all_tokens, types, unknown = fit(training)
+    # By their share, at most 1 / KNOWN_SHARE words and as many pairs are frequent, however large the corpus is.
+    frequent = packed(values.where(F.col("share") >= KNOWN_SHARE).toArrow())
+    known = np.sort(np.concatenate([np.zeros(1, VALUES), frequent]), order="hash")
+    base_total = np.log10(all_tokens + types + 1)
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_known = np.append(np.where(np.isin(np.arange(len(known)), heads), 0, rare_chance(known["count"], known["tables"])), 0)
-        base_known = np.append(np.log10(known["count"] + 1.0), 0)
-        seen_known = np.append(known["count"] > 0, False)
+        of_known = np.append(known, np.zeros(1, VALUES))
         for batch in vectors.slices(batches):
             n = batch.num_rows
             text, hashes = tokens(batch.column("text"))
+            size = np.bincount(text, minlength=n)
+            text, hashes = np.concatenate([text, text]), np.concatenate([hashes, pair_hashes(contexts(hashes), hashes)])
             place = find(known, hashes)
-            kind = classes(known, heads, place)
-            total = chance[np.concatenate([[end], kind[:-1]]), kind] + of_known[place]
-            sums = [np.bincount(text, x, n) for x in (total, base_known[place], seen_known[place])]
+            found = of_known[place]
+            sums = [np.bincount(text, x, n) for x in (found["value"], np.log10(found["count"] + 1.0), found["count"] > 0)]
+            sums[0] += size * np.log10(unknown)
             row, rest = batch.column("row").to_numpy(), np.flatnonzero(place < 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("row", "doc_id", "held_out")] + [pa.array(np.bincount(text, minlength=n)), *(pa.array(x.astype(float)) for x in sums), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema
+                [batch.column(c) for c in ("row", "doc_id", "held_out")] + [pa.array(size), *(pa.array(x.astype(float)) for x in sums), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema
             )
             asked = np.zeros(len(rest), TOKENS)
             asked["hash"], asked["row"] = hashes[rest], row[text[rest]]
@@ -273,17 +222,22 @@ def score(spark: SparkSession, documents: DataFrame, held_out: Column) -> DataFr
     fields = "row long, doc_id long, held_out boolean, n_tokens long, score double, base double, known double"
     scored = materialize(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(score_batches, f"{fields}, bucket int, rows binary"))
 
-    def look_up(asked: pa.Table, counted: pa.Table) -> pa.Table:
+    def look_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
         wanted = vectors.gathered(asked.column("rows"), TOKENS)
-        counts = np.append(vectors.gathered(counted.column("rows"), COUNTS), np.zeros(1, COUNTS)) if counted.num_rows else np.zeros(1, COUNTS)
-        place = find(counts[:-1], wanted["hash"]) if len(counts) > 1 else np.full(len(wanted), -1)
+        table = np.sort(np.concatenate([np.zeros(1, VALUES), vectors.gathered(stored.column("rows"), VALUES)]), order="hash")
+        found = np.append(table, np.zeros(1, VALUES))[find(table, wanted["hash"])]
         row, text = np.unique(wanted["row"], return_inverse=True)
-        found = counts[place]
-        sums = [np.bincount(text, x, len(row)) for x in (rare_chance(found["count"], found["tables"]), np.log10(found["count"] + 1.0), found["count"] > 0)]
+        sums = [np.bincount(text, x, len(row)) for x in (found["value"], np.log10(found["count"] + 1.0), found["count"] > 0)]
         return pa.table({"row": row, **{name: x.astype(float) for name, x in zip(("score", "base", "known"), sums)}})
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = packed(batch)
+            yield vectors.scattered(buckets(rows["hash"], bucket_count), rows)
+
+    stored = values.where(F.col("share") < KNOWN_SHARE).select("hash", "count", "value").mapInArrow(deal, "bucket int, rows binary")
     asked = scored.where("bucket is not null").select("bucket", "rows").groupBy("bucket")
-    looked_up = asked.cogroup(corpus.counts.select("bucket", "rows").groupBy("bucket")).applyInArrow(look_up, "row long, score double, base double, known double")
+    looked_up = asked.cogroup(stored.groupBy("bucket")).applyInArrow(look_up, "row long, score double, base double, known double")
     parts = scored.where("bucket is null").select(*(x.split()[0] for x in fields.split(", "))).unionByName(looked_up, allowMissingColumns=True)
     whole = parts.groupBy("row").agg(*(F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")), *(F.sum(c).alias(c) for c in ("score", "base", "known")))
     return whole.select(

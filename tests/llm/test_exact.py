@@ -166,6 +166,17 @@ def test_word_frequencies(spark, documents, no_documents):
     assert language_model.score(spark, no_documents, F.lit(False)).count() == 0
 
 
+def test_rare_words_and_their_pairs(spark):
+    choose, words = random.Random(6), [f"rare{k}" for k in range(4000)]
+    rows = [(k, " ".join(words[k * 10 : k * 10 + 10] + choose.choices(["the", "of", "and"], k=40))) for k in range(400)] * 2
+    known, apart = " ".join(words[100:110]), " ".join(words[100:2100:200])
+    # The last text is made up of words that no other text has.
+    rows += [(1000, known), (1001, apart), (1002, " ".join(f"qzx{k}" for k in range(10)))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {x["doc_id"]: x["score"] for x in language_model.score(spark, documents, F.col("doc_id") >= 1000).collect()}
+    assert found[1000] > found[1001] + 5 and found[1001] > found[1002]
+
+
 def test_urls(spark):
     urls = ["http://A.Example.com/en/1?q", "https://www.example.com/en/", "http://b.net/es/x", "http://b.net", "no scheme", None, "x://h.org/#/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
