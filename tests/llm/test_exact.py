@@ -177,6 +177,13 @@ def test_rare_words_and_their_pairs(spark):
     assert found[1000] > found[1001] + 5 and found[1001] > found[1002]
 
 
+def test_an_unknown_word_has_one_share(spark):
+    words = spark.createDataFrame([(k, k, 1 + k % 5) for k in range(1, 1001)], "word long, count long, customers long")
+    chances, unknown = language_model.word_chances(words, 1000)
+    found = chances.agg(F.sum("chance"), F.min("chance")).first()
+    assert math.isclose(found[0] + unknown, 1, rel_tol=1e-9) and unknown < found[1]
+
+
 def test_urls(spark):
     urls = ["http://A.Example.com/en/1?q", "https://www.example.com/en/", "http://b.net/es/x", "http://b.net", "no scheme", None, "x://h.org/#/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
