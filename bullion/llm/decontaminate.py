@@ -78,12 +78,12 @@ def scan(documents: DataFrame, items: list[tuple[int, str]], edit_share: float)
                 for end, (size, found) in automaton.iter(text) if places else ():
                     for number, place in found:
                         start, budget = end + 1 - size - place, budgets[number]
-                        # Hits that lie within the same stretch of text need one comparison.
-                        if best.get(number) == 0 or start <= tried.get(number, -1):
+                        # Hits whose starts differ by no more than the budget need one comparison.
+                        if best.get(number) == 0 or (number in tried and abs(start - tried[number]) <= budget):
                             continue
                         length = len(items[number][1])
-                        tried[number] = start + budget
-                        edits = least_edits(length, masks[number], text[max(start - budget, 0) : start + length + 3 * budget])
+                        tried[number] = start
+                        edits = least_edits(length, masks[number], text[max(start - 2 * budget, 0) : max(start + length + 3 * budget, 0)])
                         if edits <= budget:
                             best[number] = min(edits, best.get(number, edits))
                 rows += [(doc_id, items[number][0], edits) for number, edits in best.items()]

@@ -151,6 +151,13 @@ def test_benchmark_items(spark, documents):
     assert decontaminate.find_items(rows, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_item_that_repeats_its_edited_start(spark):
+    item = "say never now say never now she told Henry"
+    documents = spark.createDataFrame([(1, "sax" + item[3:])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert [tuple(x) for x in decontaminate.find_items(documents, benchmark).collect()] == [(1, 5, 1)]
+
+
 def test_word_frequencies(spark, documents, no_documents):
     scored = language_model.score(spark, documents, F.coalesce(F.col("doc_id") == 9, F.lit(False))).collect()
     texts = [(x["doc_id"], (x["text"] or "").lower().split() + [None]) for x in documents.collect()]
