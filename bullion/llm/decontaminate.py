@@ -113,5 +113,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.07) -> DataFrame:
     """The rows, with all their columns, that hold no benchmark item."""
-    found = materialize(find_items(documents, benchmark, edit_share).select("doc_id").distinct())
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    # Ids may be null or shared, so rows go by their number. The documents have to come from a stored table.
+    number = F.monotonically_increasing_id()
+    found = materialize(find_items(documents.select(number.alias("doc_id"), "text"), benchmark, edit_share).select(F.col("doc_id").alias("found_row")).distinct())
+    rows = documents.select(F.struct("*").alias("document"), number.alias("row"))
+    return rows.join(found, F.col("row") == F.col("found_row"), "left_anti").select("document.*")

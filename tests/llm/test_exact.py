@@ -158,6 +158,14 @@ def test_benchmark_item_that_repeats_its_edited_start(spark):
     assert [tuple(x) for x in decontaminate.find_items(documents, benchmark).collect()] == [(1, 5, 1)]
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    item = "Which of the seven rivers of the old kingdom ran through the capital?"
+    documents = spark.createDataFrame([(None, item), (1, item), (1, "A clean text."), (None, None)], "doc_id long, text string")
+    kept = decontaminate.drop_contaminated(documents, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert kept.columns == documents.columns
+    assert {tuple(x) for x in kept.collect()} == {(1, "A clean text."), (None, None)}
+
+
 def test_word_frequencies(spark, documents, no_documents):
     scored = language_model.score(spark, documents, F.coalesce(F.col("doc_id") == 9, F.lit(False))).collect()
     texts = [(x["doc_id"], (x["text"] or "").lower().split() + [None]) for x in documents.collect()]
