@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bullion.llm import byte_pairs, decontaminate, host_reputation, labels, language_model, line_dedup, quality_rules, repeated_bytes, shingle_join, topk_search, toxicity
+from bullion.llm import byte_pairs, collocations, decontaminate, host_reputation, labels, language_model, line_dedup, quality_rules, repeated_bytes, shingle_join, topk_search, toxicity
 
 URL_RULES = {
     "com/": host_reputation.ALLOW,
@@ -84,3 +84,8 @@ def remove_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to, and how many others are like it."""
     return shingle_join.near_duplicates(spark, table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two to four words in each language of the documents."""
+    return collocations.mine_phrases(table(spark, data_dir, "documents"))
