@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bullion.llm import byte_pairs, collocations, decontaminate, host_reputation, labels, language_model, line_dedup, quality_rules, repeated_bytes, shingle_join, topk_search, toxicity
+from bullion.llm import byte_pairs, collocations, decontaminate, hard_negatives, host_reputation, labels, language_model, line_dedup, quality_rules, repeated_bytes, rule_votes, shingle_join, topk_search, toxicity
 
 URL_RULES = {
     "com/": host_reputation.ALLOW,
@@ -89,3 +89,18 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 best phrases of two to four words in each language of the documents."""
     return collocations.mine_phrases(table(spark, data_dir, "documents"))
+
+
+def vote_on_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its counts, and whether it passes two plain limits and the vote of the quality rules."""
+    judged = rule_votes.judge(table(spark, data_dir, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select(*counts, failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every embedding whose id is divisible by 50, after one label in seven is moved on."""
+    embeddings = table(spark, data_dir, "embeddings").where("label is not null")
+    labels = embeddings.select("vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"), "embedding")
+    return hard_negatives.mine_negatives(topk_search.integer_vectors(labels, 256, "label"), "vec_id % 50 = 0")

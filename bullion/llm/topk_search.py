@@ -22,11 +22,11 @@ BLOCK_ROWS = 16384
 LEVELS = 8
 
 
-def integer_vectors(vectors: DataFrame, scale: int) -> DataFrame:
-    """(vec_id, x): floor(scale * component) for vectors without null or non-finite components; repeated rows once."""
+def integer_vectors(vectors: DataFrame, scale: int, *kept: str) -> DataFrame:
+    """(vec_id, kept columns, x): floor(scale * component) for vectors without null or non-finite components; repeated rows once."""
     whole = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     x = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    return vectors.where(whole & F.col("vec_id").isNotNull()).select("vec_id", x.alias("x")).distinct()
+    return vectors.where(whole & F.col("vec_id").isNotNull()).select("vec_id", *kept, x.alias("x")).distinct()
 
 
 def blocks(rows: DataFrame, name: str, count: int) -> DataFrame:
