@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # A whole signed decimal number with an optional exponent, or NaN / Infinity.
-NUMBER_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+NUMBER_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 # White space trimmed from both ends of a number: blank, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\u000b\f\r"
 
+# \\z is the end of the text, where $ would also match before a final line break.
 # An ISO-8601 instant: date, 'T', clock time, optional fraction, then Z or an offset.
 ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 

@@ -117,19 +117,18 @@ def upload_inventory(uploads: DataFrame) -> DataFrame:
     )
 
 
-def yearly_returns(wide: DataFrame, date_column: str | None = None) -> DataFrame:
-    """Per price column and year: first and last usable day, their prices, range, return."""
+def day_prices(wide: DataFrame, date_column: str | None = None) -> DataFrame:
+    """``column, Date, day_price``: the mean of a date's distinct usable prices in each price column."""
     typed = type_wide_history(wide, date_column)
     price_cols = [c for c in typed.columns if c != "Date"]
     long = typed.unpivot("Date", price_cols, "column", "price")
     usable = long.where(F.col("Date").isNotNull() & is_finite("price") & (F.col("price") > 0))
-    days = (
-        usable.select("column", "Date", "price")
-        .distinct()
-        .groupBy("column", "Date")
-        .agg(F.avg("price").alias("day_price"))
-    )
-    per = days.groupBy("column", F.year("Date").alias("year")).agg(
+    return usable.select("column", "Date", "price").distinct().groupBy("column", "Date").agg(F.avg("price").alias("day_price"))
+
+
+def yearly_returns(wide: DataFrame, date_column: str | None = None) -> DataFrame:
+    """Per price column and year: first and last usable day, their prices, range, return."""
+    per = day_prices(wide, date_column).groupBy("column", F.year("Date").alias("year")).agg(
         F.min("Date").alias("first_date"),
         F.max("Date").alias("last_date"),
         F.min_by("day_price", "Date").alias("open_price"),

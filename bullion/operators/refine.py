@@ -131,6 +131,18 @@ def build_silver(stream_obs: DataFrame, batch_obs: DataFrame) -> DataFrame:
     return add_calendar(merged).select(*SILVER_COLUMNS)
 
 
+def new_to_silver(stream_rows: DataFrame, silver: DataFrame) -> DataFrame:
+    """The stream's silver rows whose date, price and currency no stored stream row has.
+
+    NULL and NaN match themselves. The join is on ``year`` too, silver's partition
+    column, so Spark reads only the years of the new rows.
+    """
+    key = ["event_date", "gold_price", "currency"]
+    stored = silver.where(F.col("source") == STREAM_SOURCE).select("year", *key)
+    same = [stream_rows[c].eqNullSafe(stored[c]) for c in key] + [stream_rows["year"] == stored["year"]]
+    return stream_rows.join(stored, same, "left_anti").select(*SILVER_COLUMNS)
+
+
 def reject_reason() -> Column:
     """Why validation drops an observation, the first rule that applies; NULL if kept."""
     price = F.col("gold_price")

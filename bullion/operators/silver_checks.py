@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bullion.functions.text import is_finite, strip_space
 from bullion.operators.refine import STREAM_SOURCE, STREAM_TYPE
 
-CURRENCY_CODE = r"^[A-Z]{3}$"
+CURRENCY_CODE = r"^[A-Z]{3}\z"
 
 
 def _is_stream_feed() -> Column:

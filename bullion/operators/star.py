@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bullion.functions.stamps import clock_label, currency_key, currency_symbol, date_key, time_key
@@ -28,6 +28,10 @@ def exchange_rate() -> Column:
     return F.lit(Decimal("1.0")).cast("decimal(2,1)")
 
 
+#: The staging view over whatever table is named ``silver`` at the time.
+STAGING_SQL = "SELECT event_date, gold_price AS price_usd, currency, source, ingestion_type, ingestion_timestamp FROM silver"
+
+
 def stage_prices(silver: DataFrame) -> DataFrame:
     """Silver's observation columns with ``gold_price`` renamed ``price_usd``.
 
@@ -185,6 +189,49 @@ def star_prices(stg: DataFrame) -> DataFrame:
     )
 
 
+def dollar_rates(day_prices: DataFrame, base: str = "price_usd") -> DataFrame:
+    """``currency, rate_date, rate``: units of each currency per dollar, on days with a gold price in both."""
+    dollars = day_prices.where(F.col("column") == base).select("Date", F.col("day_price").alias("dollars"))
+    others = day_prices.where(F.col("column").rlike(r"^price_[a-z]{3}\z") & (F.col("column") != base)).join(dollars, "Date")
+    return others.select(F.upper(F.substring("column", 7, 3)).alias("currency"), F.col("Date").alias("rate_date"), (F.col("day_price") / F.col("dollars")).alias("rate"))
+
+
+def fact_in_dollars(stg: DataFrame, rates: DataFrame) -> DataFrame:
+    """The fact with its date and currency, and each price in dollars by the latest rate on or before its date.
+
+    Dollars have the rate 1 and no rate date; currencies without a rate have neither a rate nor a price in dollars.
+    The latest rate is looked up once for each currency and date, not for each price.
+    """
+    known = rates.select("currency", F.col("rate_date").alias("event_date"), F.struct("rate_date", "rate").alias("rate"))
+    asked = stg.where("currency <> 'USD'").select("currency", "event_date").distinct().withColumn("asked", F.lit(True))
+    line = asked.unionByName(known, allowMissingColumns=True)
+    so_far = Window.partitionBy("currency").orderBy("event_date", F.col("asked").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    latest = line.withColumn("rate", F.last("rate", ignorenulls=True).over(so_far)).where("asked").drop("asked")
+    rate = F.when(F.col("currency") == "USD", 1.0).otherwise(F.col("rate.rate"))
+    return stg.join(latest, ["currency", "event_date"], "left").select(
+        date_key("event_date").alias("date_id"),
+        time_key("ingestion_timestamp").alias("time_id"),
+        currency_key("currency").alias("currency_id"),
+        F.col("event_date").alias("full_date"),
+        F.col("currency").alias("currency_name"),
+        F.col("price_usd").alias("price"),
+        rate.alias("exchangeRate"),
+        F.col("rate.rate_date").alias("rate_date"),
+        (F.col("price_usd") / rate).alias("price_usd"),
+    )
+
+
+def read_star(fact: DataFrame, dates: DataFrame, times: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Stored fact rows with ``full_date, full_time, currency_name, price``.
+
+    Of several currencies with one key, the least name is shown.
+    """
+    names = currencies.groupBy("currency_id").agg(F.min("currency_name").alias("currency_name"))
+    dates, times = dates.select("date_id", "full_date").distinct(), times.select("time_id", "full_time").distinct()
+    found = fact.join(dates, "date_id", "left").join(times, "time_id", "left").join(names, "currency_id", "left")
+    return found.select("full_date", "full_time", "currency_name", "price")
+
+
 def currency_key_collisions(currencies: DataFrame) -> DataFrame:
     """Currency keys held by two or more distinct names, with the names sorted."""
     grouped = currencies.groupBy("currency_id").agg(

@@ -18,7 +18,7 @@ from bullion.sources.topic import RECORD_KEY, classify_records, payload_text
 # Offsets per window range in the partition audit.
 OFFSET_RANGE = 1 << 20
 
-TICK_NAME = r"^gold_price_[0-9]{8}_[0-9]{6}\.json$"
+TICK_NAME = r"^gold_price_[0-9]{8}_[0-9]{6}\.json\z"
 
 
 def redelivered_records(messages: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def timed_records(messages: DataFrame) -> DataFrame:
         F.col("_quote.currency").alias("currency"),
         iso_instant(F.col("_quote.updatedAt")).alias("quoted_at"),
     )
-    return quotes.where(F.col("quoted_at").isNotNull()).dropDuplicates(RECORD_KEY)
+    return quotes.where(F.col("quoted_at").isNotNull()).distinct()
 
 
 def delay_micros() -> Column:

@@ -13,7 +13,6 @@ from bullion.sources import sinks
 from bullion.sources.history import cast_if_present, name_date_column, prepare_history, type_wide_history
 from bullion.sources.topic import quarantine_records
 
-PREPARED_SCHEMA = "event_date DATE, gold_price DOUBLE, source STRING, ingestion_type STRING"
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +46,9 @@ def prepare_history_rows(spark: SparkSession, data_dir: str, price_col: str = "p
 def prepare_history_job(
     spark: SparkSession, data_dir: str, price_col: str = "price_usd", raw_path: str | None = None
 ) -> DataFrame:
-    """Write the prepared history to the raw zone as CSV and return what reads back."""
+    """Replace the prepared history in the raw-zone folder ``raw_path`` by CSV files and return what reads back."""
     path = raw_path or fresh_path(spark, "raw", "historical")
-    sinks.write_history_csv(prepare_history_rows(spark, data_dir, price_col), path)
-    return spark.read.schema(PREPARED_SCHEMA).option("header", "true").csv(path)
+    return sinks.replace_history_csv(prepare_history_rows(spark, data_dir, price_col), path)
 
 
 def preview_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -61,11 +59,10 @@ def preview_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 
 
 def archive_history_job(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
-    """Copy the wide export, every row and column as text, to a Parquet archive; return it."""
+    """Copy the wide export, every row and column as text, to the Parquet archive in ``archive_path``, replacing what it had; return it."""
     archived = cast_if_present(name_date_column(_wide(spark, data_dir), "Date"), "price", "double")
     path = archive_path or fresh_path(spark, "archive", "historical")
-    sinks.write_parquet(archived, path)
-    return spark.read.parquet(path)
+    return sinks.replace_archive(archived, path)
 
 
 def history_duplicate_dates(spark: SparkSession, data_dir: str) -> DataFrame:

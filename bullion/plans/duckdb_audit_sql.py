@@ -103,17 +103,19 @@ SELECT decode(value) AS payload, count(*) AS n_records, min(msg_ts) AS first_msg
 FROM (SELECT DISTINCT msg_partition, msg_offset, msg_ts, value FROM quote_messages) r
 WHERE octet_length(value) > 0 GROUP BY value HAVING count(*) >= 2"""
 
-LATE_ARRIVALS_SQL = _with(
-    _STREAM_TICK_CTES,
-    """, timed AS (
+# Decodable topic records with their quote time as an instant.
+TIMED_CTES = _STREAM_TICK_CTES + """, timed AS (
     SELECT msg_partition, msg_offset, msg_ts, json_extract_string(t, '$.currency') AS currency,
            CASE WHEN json_type(t, '$.updatedAt') = 'VARCHAR'
                  AND regexp_matches(json_extract_string(t, '$.updatedAt'),
                      '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$')
                 THEN TRY_CAST(json_extract_string(t, '$.updatedAt') AS TIMESTAMPTZ) END AS quoted_at
     FROM topic_checked WHERE is_quote
-)
-SELECT msg_partition, msg_offset, currency, quoted_at, msg_ts,
+)"""
+
+LATE_ARRIVALS_SQL = _with(
+    TIMED_CTES,
+    """SELECT msg_partition, msg_offset, currency, quoted_at, msg_ts,
        CAST(floor((epoch_us(msg_ts) - epoch_us(quoted_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM timed WHERE quoted_at IS NOT NULL AND epoch_us(msg_ts) - epoch_us(quoted_at) > CAST(3600000000 AS BIGINT)""",
 )

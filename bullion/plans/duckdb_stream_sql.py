@@ -89,3 +89,15 @@ REPLAY_TOPIC_RANGE_SQL = _with(
 )
 
 STREAM_SILVER_KEYS_SQL = _with(_TOPIC_OBS, "SELECT event_date, gold_price, currency FROM topic_silver")
+
+STREAM_WEEKLY_ROLLUP_SQL = _with(
+    _TOPIC_OBS,
+    """, rows_of AS (
+    SELECT currency, CAST(date_trunc('week', event_date) AS DATE) AS week_start, event_date, gold_price
+    FROM topic_silver WHERE currency IS NOT NULL AND isfinite(gold_price)
+),
+days AS (SELECT currency, week_start, event_date, avg(gold_price) AS mean FROM rows_of GROUP BY ALL)
+SELECT currency, week_start, arg_min(mean, event_date) AS open, arg_max(mean, event_date) AS close,
+       (SELECT avg(gold_price) FROM rows_of r WHERE r.currency = d.currency AND r.week_start = d.week_start) AS avg_price
+FROM days d GROUP BY currency, week_start""",
+)

@@ -45,11 +45,18 @@ def topic_quotes(spark: SparkSession, data_dir: str, distinct: bool = True) -> D
     that to save one shuffle.
     """
     messages = load_table(spark, data_dir, "quote_messages")
-    if distinct:
-        return decode_quotes(messages)
-    checked = classify_records(messages.select(*RECORD_KEY, "value"))
-    return checked.where("is_quote").select(
-        *RECORD_KEY,
+    return decode_quotes(messages) if distinct else quotes_of(messages)
+
+
+def quotes_of(messages: DataFrame) -> DataFrame:
+    """Quote fields of every decodable record, copies included."""
+    return quote_fields(classify_records(messages.select(*RECORD_KEY, "value")).where("is_quote"), *RECORD_KEY)
+
+
+def quote_fields(checked: DataFrame, *kept: str) -> DataFrame:
+    """The kept columns and the typed quote fields of parsed records."""
+    return checked.select(
+        *kept,
         quote_price(F.col("_quote")).alias("price"),
         quote_currency(F.col("_quote")).alias("currency"),
         quote_time_text(F.col("_quote")).alias("updated_at"),

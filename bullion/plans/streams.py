@@ -9,20 +9,23 @@ returns what a reader of the output sees after the stream has caught up.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.functions.quotes import quote_currency, quote_price, quote_time_text, parse_quote
-from bullion.functions.stamps import DEFAULT_RUN_TS, SECOND_RUN_TS
+from bullion.functions.stamps import DEFAULT_RUN_TS, SECOND_RUN_TS, run_timestamp
 from bullion.operators import refine, star
 from bullion.operators.ticks import spike_alerts
 from bullion.plans import inputs
 from bullion.plans.warehouse import SILVER_SCHEMA, read_silver
 from bullion.session import fresh_path, materialize
 from bullion.sources import sinks
+from bullion.sources.store import Snapshot, StoredTable, TableStore, name_views
 from bullion.sources.ticks import parse_tick_files
 from bullion.streaming import continuous, landing
 from bullion.streaming.publish import append_to_topic_folder, encode_ticks, land_one_file_each, send_to_topic
@@ -59,11 +62,12 @@ def replay_topic_range(
     offset 0 (the partition list is the small distinct set of partition ids).
     """
     records = inputs.load_table(spark, data_dir, "quote_messages")
+    whole_topic = start_offsets is None and end_time is None
     if start_offsets is None:
         partitions = [r[0] for r in records.select("msg_partition").distinct().collect()]
         start_offsets = {p: 0 for p in partitions}
     target = zone or fresh_path(spark, "replay", "zone")
-    return landing.replay_range(records, start_offsets, target, uuid.uuid4().hex, end_time)
+    return landing.replay_range(records, start_offsets, target, uuid.uuid4().hex, end_time, whole_topic)
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
@@ -78,45 +82,45 @@ def stream_silver_append(spark: SparkSession, data_dir: str, silver_path: str |
     return read_silver(spark, path)
 
 
-def _published_view(spark: SparkSession, view: DataFrame, table: str, root: str | None) -> DataFrame:
-    """Publish each batch of a view; a later call with the same ``root`` resumes after the last one."""
+def _maintained(spark: SparkSession, view: DataFrame, table: str, key: list[str], root: str | None) -> DataFrame:
+    """Bring a keyed table up to date and return it.
+
+    A later call with the same ``root``, in this session or another, resumes after the last one.
+    """
     root = root or fresh_path(spark, "stream_views", table)
-    continuous.publish_each_batch(view, table, f"{root}/_checkpoint")
-    return spark.table(table)
+    store = TableStore(spark, f"{root}/tables")
+    continuous.upsert_each_batch(view, store, table, key, f"{root}/_checkpoint")
+    return store.read_keyed(table, key)
 
 
-def stream_daily_stats(
-    spark: SparkSession, data_dir: str, table: str = "stream_daily_stats", root: str | None = None
-) -> DataFrame:
+def stream_daily_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily statistics per currency kept current from the topic."""
     view = continuous.daily_stats_view(topic_stream(spark, data_dir))
-    return _published_view(spark, view, table, root).select(
-        "currency", "event_date", "n_obs", "avg_price", "min_price", "max_price"
-    )
+    return _maintained(spark, view, "daily_stats", ["currency", "event_date"], root)
 
 
-def stream_latest_price(
-    spark: SparkSession, data_dir: str, table: str = "stream_latest_price", root: str | None = None
-) -> DataFrame:
+def stream_weekly_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Weekly open, close and mean price per currency kept current from the topic."""
+    view = continuous.weekly_rollup_view(topic_stream(spark, data_dir))
+    return _maintained(spark, view, "weekly_rollup", ["currency", "week_start"], root)
+
+
+def stream_latest_price(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The current price per currency by quote time."""
     view = continuous.latest_price_view(topic_stream(spark, data_dir))
-    return _published_view(spark, view, table, root)
+    return _maintained(spark, view, "latest_price", ["currency"], root)
 
 
-def stream_hourly_ohlc(
-    spark: SparkSession, data_dir: str, table: str = "stream_hourly_ohlc", root: str | None = None
-) -> DataFrame:
+def stream_hourly_ohlc(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly open, high, low and close per currency by quote time."""
     view = continuous.hourly_ohlc_view(topic_stream(spark, data_dir))
-    return _published_view(spark, view, table, root)
+    return _maintained(spark, view, "hourly_ohlc", ["currency", "window_start", "window_end"], root)
 
 
-def stream_lateness_monitor(
-    spark: SparkSession, data_dir: str, table: str = "stream_lateness_monitor", root: str | None = None
-) -> DataFrame:
+def stream_lateness_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Arrivals and quote delays per arrival hour."""
     view = continuous.lateness_view(topic_stream(spark, data_dir))
-    return _published_view(spark, view, table, root)
+    return _maintained(spark, view, "lateness", ["arrival_hour"], root)
 
 
 def stream_price_spike_alerts(
@@ -180,39 +184,50 @@ def raw_zone_ticks(raw: DataFrame) -> DataFrame:
     )
 
 
+def write_warehouse(store: TableStore, silver: DataFrame) -> dict[str, StoredTable]:
+    """Writes silver, and the dimensions and the fact that follow from it, without publishing them."""
+    tables = {"silver": store.write("silver", silver, partition_by=["year"])}
+    stg = star.stage_prices(store.read(tables["silver"]))
+    marts = {"dim_date": star.dim_date, "dim_time": star.dim_time, "dim_currency": star.dim_currency, "fact_gold_price": star.fact_price}
+    return tables | {name: store.write(name, build(stg)) for name, build in marts.items()}
+
+
+def withdrawn(snapshot: Snapshot) -> Column:
+    """Whether a landed record lies in a stretch of the feed that was withdrawn from the warehouse."""
+    stretches = json.loads(snapshot.progress.get("withdrawn", "[]"))
+    inside = [(F.col("msg_ts") >= run_timestamp(start)) & (F.col("msg_ts") < run_timestamp(end)) for start, end in stretches]
+    return reduce(Column.__or__, inside, F.lit(False))
+
+
 def refresh_warehouse(
     spark: SparkSession,
     data_dir: str,
     run_ts: datetime | str | None = DEFAULT_RUN_TS,
     warehouse_root: str | None = None,
+    format: str = "parquet",
 ) -> DataFrame:
     """One scheduled run: land new quotes, rebuild silver, staging and the star schema.
 
-    Steps run in order and each one's failure stops the run, so later tables
-    stay as they were. Landing resumes from its checkpoint; silver and the
-    marts are replaced as new versions, so a second run with the same
-    ``run_ts`` and inputs writes the same tables. Returns the row count of
-    every object written.
+    Landing resumes from its checkpoint. Silver, the dimensions and the fact are replaced in one
+    step at the end, so a failed run leaves all of them as they were, and readers of the store in
+    ``warehouse_root`` never see some old and some new tables. The catalog names are pointed to the
+    new tables after that, one by one. A second run with the same ``run_ts`` and inputs writes the same tables. A landed
+    file that is gone fails the run until its records are replayed. Returns the row count of every object written.
     """
     root = warehouse_root or fresh_path(spark, "warehouse")
     zone = f"{root}/zone"
     landing.land_topic(topic_stream(spark, data_dir), zone, f"{root}/_checkpoint/landing")
 
-    landed = raw_zone_ticks(landing.read_raw_zone(spark, zone))
+    store = TableStore(spark, f"{root}/tables", format)
+    landed = raw_zone_ticks(landing.read_raw_zone(spark, zone).where(~withdrawn(store.snapshot())))
     files = inputs.file_ticks(spark, data_dir).select(*inputs.TICK_FIELDS)
     ticks = refine.normalize_ticks(files.unionByName(landed), run_ts)
     history = refine.normalize_history(inputs.history_rows(spark, data_dir), "USD", run_ts)
-    silver_version = sinks.publish_table(refine.build_silver(ticks, history), "silver", partition_by=["year"])
-    silver = spark.read.schema(SILVER_SCHEMA).parquet(silver_version).select(*refine.SILVER_COLUMNS)
-
-    stg = sinks.materialize_view(star.stage_prices(silver), "stg_gold_price")
-    sinks.publish_table(star.dim_date(stg), "dim_date")
-    sinks.publish_table(star.dim_time(stg), "dim_time")
-    sinks.publish_table(star.dim_currency(stg), "dim_currency")
-    sinks.publish_table(star.fact_price(stg), "fact_gold_price")
+    name_views(spark, store.commit(write_warehouse(store, refine.build_silver(ticks, history))))
+    sinks.materialize_view(spark, "stg_gold_price", star.STAGING_SQL)
 
     counts = [
-        ("silver", silver.count()),
+        ("silver", spark.table("silver").count()),
         ("quarantine", landing.read_quarantine(spark, zone).count()),
         ("stg_gold_price", spark.table("stg_gold_price").count()),
         ("dim_date", spark.table("dim_date").count()),

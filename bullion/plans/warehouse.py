@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.functions.stamps import DEFAULT_RUN_TS, SECOND_RUN_TS
-from bullion.operators import refine, star
+from bullion.operators import history_audit, refine, star
 from bullion.operators.refine import SILVER_COLUMNS
 from bullion.plans import inputs
 from bullion.session import fresh_path, materialize
 from bullion.sources import sinks
-from bullion.sources.history import prepare_history, read_history_csv
+from bullion.sources.history import prepare_history
 from bullion.sources.topic import decode_quotes
 
 SILVER_SCHEMA = (
@@ -93,8 +93,7 @@ def build_silver_from_wide_job(
     """
     prepared_path = fresh_path(spark, "raw", "historical")
     prepared = prepare_history(inputs.load_table(spark, data_dir, "history_wide"), price_col)
-    sinks.write_history_csv(prepared, prepared_path)
-    uploaded = read_history_csv(spark, prepared_path)
+    uploaded = sinks.replace_history_csv(prepared, prepared_path).select(*(F.col(c).cast("string") for c in prepared.columns))
     ticks = refine.normalize_ticks(inputs.stream_ticks(spark, data_dir, distinct=False), run_ts)
     history = refine.normalize_history(uploaded, "USD", run_ts)
     version = sinks.publish_table(refine.build_silver(ticks, history), "silver", partition_by=["year"])
@@ -103,8 +102,8 @@ def build_silver_from_wide_job(
 
 def stage_prices_job(spark: SparkSession, data_dir: str, run_ts: datetime | str | None = DEFAULT_RUN_TS) -> DataFrame:
     """The staging view over a freshly written silver table, published as ``stg_gold_price``."""
-    silver = build_silver_job(spark, data_dir, run_ts)
-    return sinks.materialize_view(star.stage_prices(silver), "stg_gold_price")
+    build_silver_job(spark, data_dir, run_ts)
+    return sinks.materialize_view(spark, "stg_gold_price", star.STAGING_SQL)
 
 
 def _staging(spark: SparkSession, data_dir: str, run_ts) -> DataFrame:
@@ -131,6 +130,13 @@ def fact_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.materialize_table(star.fact_price(_staging(spark, data_dir, DEFAULT_RUN_TS)), "fact_gold_price")
 
 
+def fact_price_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the ``fact_gold_price_in_dollars`` table, which holds each price converted by the rates of the wide history; return its figures."""
+    rates = star.dollar_rates(history_audit.day_prices(inputs.load_table(spark, data_dir, "history_wide")))
+    fact = sinks.materialize_table(star.fact_in_dollars(_staging(spark, data_dir, DEFAULT_RUN_TS), rates), "fact_gold_price_in_dollars")
+    return fact.select("full_date", "currency_name", "price", "exchangeRate", "rate_date", "price_usd")
+
+
 def fact_price_flat_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the flat fact table ``fact_gold_price_flat`` and return it."""
     return sinks.materialize_table(
@@ -224,11 +230,7 @@ def merge_into_silver(existing: DataFrame, incoming_obs: DataFrame, path: str) -
     nothing new and writes nothing. Returns the number of rows added.
     """
     spark = existing.sparkSession
-    key = ["year", "event_date", "gold_price", "currency"]
-    new_rows = refine.add_calendar(refine.refine_branch(incoming_obs))
-    stream_keys = existing.where(F.col("source") == refine.STREAM_SOURCE).select(*key)
-    cond = [new_rows[k].eqNullSafe(stream_keys[k]) for k in key[1:]] + [new_rows["year"] == stream_keys["year"]]
-    fresh = new_rows.join(stream_keys, cond, "left_anti").select(*SILVER_COLUMNS)
+    fresh = refine.new_to_silver(refine.add_calendar(refine.refine_branch(incoming_obs)), existing)
     # Fix the new rows first: appending while the anti-join still reads the table would see its own output.
     added = materialize(fresh, "staging", "silver_merge")
     n_added = added.count()

@@ -9,7 +9,6 @@ scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -108,17 +107,3 @@ def materialize(df: DataFrame, *parts: str) -> DataFrame:
     path = fresh_path(spark, *(parts or ("materialized",)))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder if the path is local; remote stores need none."""
-    if is_local_path(path):
-        os.makedirs(local_dir(path), exist_ok=True)

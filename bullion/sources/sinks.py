@@ -16,16 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bullion.session import fresh_path
+from bullion.sources.store import TableStore
 
 
-def write_history_csv(df: DataFrame, path: str) -> None:
-    """Write prepared history as CSV files with a header and no index, to a new folder."""
-    df.write.mode("errorifexists").option("header", "true").csv(path)
+def replace_history_csv(df: DataFrame, root: str) -> DataFrame:
+    """Make ``df`` the prepared history in the store at ``root``, as CSV files with a header and no index; return it."""
+    return TableStore(df.sparkSession, root, "csv").replace_table("historical", df, options={"header": "true"})
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a Parquet dataset to a new folder."""
-    df.write.mode("errorifexists").parquet(path)
+def replace_archive(df: DataFrame, root: str, format: str = "parquet") -> DataFrame:
+    """Make ``df`` the history archive in the store at ``root`` and return it as stored."""
+    return TableStore(df.sparkSession, root, format).replace_table("historical", df)
 
 
 def write_silver(df: DataFrame, path: str, format: str = "parquet") -> None:
@@ -79,7 +80,7 @@ def materialize_table(df: DataFrame, name: str, format: str = "parquet") -> Data
     return df.sparkSession.table(name)
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` as a replaceable view named ``name``."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def materialize_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace the catalog view ``name``. It follows the tables that the query names when these are replaced."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)

@@ -3,9 +3,8 @@
 A topic record is identified by ``(msg_partition, msg_offset)``; an offset alone
 repeats across partitions. A consumer restart can land the same record several
 times, always as the same whole row, so every function here keeps one row per
-record. Deduplication is a hash aggregate on the record key: Spark combines
-copies map-side before the shuffle, so a burst of redeliveries does not move
-more data than one copy of each record.
+record. As copies are equal in all columns, deduplication compares whole rows:
+that is a hash aggregate, which merges copies before the shuffle and never sorts.
 """
 
 from __future__ import annotations
@@ -60,20 +59,7 @@ def decode_quotes(messages: DataFrame) -> DataFrame:
         quote_currency(F.col("_quote")).alias("currency"),
         quote_time_text(F.col("_quote")).alias("updated_at"),
     )
-    return fields.dropDuplicates(RECORD_KEY)
-
-
-def decode_quotes_with_time(messages: DataFrame) -> DataFrame:
-    """As :func:`decode_quotes`, keeping the broker time ``msg_ts`` of each record."""
-    checked = classify_records(messages.select(*RECORD_KEY, "msg_ts", "value"))
-    fields = checked.where("is_quote").select(
-        *RECORD_KEY,
-        "msg_ts",
-        quote_price(F.col("_quote")).alias("price"),
-        quote_currency(F.col("_quote")).alias("currency"),
-        quote_time_text(F.col("_quote")).alias("updated_at"),
-    )
-    return fields.dropDuplicates(RECORD_KEY)
+    return fields.dropDuplicates()
 
 
 def quarantine_records(messages: DataFrame) -> DataFrame:
@@ -89,9 +75,4 @@ def quarantine_records(messages: DataFrame) -> DataFrame:
         F.when(F.length("value") == 0, F.lit("empty")).otherwise(F.lit("unparsable")).alias("reason"),
         F.col("payload").alias("value_text"),
     )
-    return bad.dropDuplicates(RECORD_KEY)
-
-
-def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per ``(msg_partition, msg_offset)``; copies of a record are equal rows."""
-    return messages.dropDuplicates(RECORD_KEY)
+    return bad.dropDuplicates()

@@ -7,10 +7,9 @@ the micro-batch boundaries, arrival order or restarts:
 * append-only outputs (silver, dimensions, facts, tick files) use Spark's file
   sink, whose commit log makes every micro-batch exactly-once;
 * cross-batch deduplication uses checkpointed streaming state;
-* upserted views (daily statistics, latest price, hourly OHLC, lateness) are
-  complete-mode aggregates whose state is one row per key (currency-day,
-  currency, currency-hour, arrival hour); each micro-batch publishes the new
-  version of the view as a table, so readers see whole versions.
+* upserted views (daily statistics, weekly rollup, latest price, hourly OHLC, lateness)
+  are aggregates whose state is one row per key; each micro-batch writes the rows it changed
+  to a keyed table, and commits them together with its number, so it counts once.
 
 No stream sets a watermark: a quote that arrives weeks late still updates its
 day, as the views require. The deduplication state therefore grows with the
@@ -27,7 +26,7 @@ from bullion.functions.stamps import currency_key, currency_symbol, date_key, ti
 from bullion.functions.text import is_finite, iso_instant
 from bullion.operators import refine
 from bullion.operators.star import exchange_rate
-from bullion.sources import sinks
+from bullion.sources.store import TableStore
 from bullion.sources.topic import RECORD_KEY, classify_records
 from bullion.streaming.sources import drain
 
@@ -90,11 +89,9 @@ def quarantine_stream(records: DataFrame, quarantine_path: str, checkpoint: str)
     drain(writer.option("path", quarantine_path).outputMode("append"), checkpoint)
 
 
-def publish_each_batch(view: DataFrame, table: str, checkpoint: str) -> None:
-    """Run a complete-mode aggregate and publish every micro-batch's result as ``table``."""
-    writer = view.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _batch_id: sinks.publish_table(batch, table)
-    )
+def upsert_each_batch(view: DataFrame, store: TableStore, table: str, key: list[str], checkpoint: str) -> None:
+    """Run an aggregate and put the rows that each micro-batch changed into the keyed ``table``."""
+    writer = view.writeStream.outputMode("update").foreachBatch(lambda batch, number: store.upsert(table, batch, key, number))
     drain(writer, checkpoint)
 
 
@@ -109,6 +106,21 @@ def daily_stats_view(records: DataFrame) -> DataFrame:
     )
 
 
+def weekly_rollup_view(records: DataFrame) -> DataFrame:
+    """Per currency and week (from Monday): mean price of its first and of its last observed day, and of all its rows.
+
+    The state of a week is a sum and a count for each of its seven days, so a late quote counts on its own day.
+    """
+    rows = silver_stream(records).where(F.col("currency").isNotNull() & is_finite("gold_price"))
+    rows = rows.withColumns({"week_start": F.to_date(F.date_trunc("week", "event_date")), "weekday": F.weekday("event_date")})
+    days = range(7)
+    sums = [F.sum(F.when(F.col("weekday") == day, F.col("gold_price"))).alias(f"sum_{day}") for day in days]
+    counts = [F.count_if(F.col("weekday") == day).alias(f"count_{day}") for day in days]
+    weeks = rows.groupBy("currency", "week_start").agg(F.avg("gold_price").alias("avg_price"), *sums, *counts)
+    means = [F.try_divide(f"sum_{day}", f"count_{day}") for day in days]
+    return weeks.select("currency", "week_start", F.coalesce(*means).alias("open"), F.coalesce(*reversed(means)).alias("close"), "avg_price")
+
+
 def latest_price_view(records: DataFrame) -> DataFrame:
     """Per currency: the greatest timed tick by quote time, then price, and its first record.
 

@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 import duckdb
 import pandas as pd
 
-OWN_TABLES = ["quote_messages", "tick_files", "history_wide", "history_uploads"]
+OWN_TABLES = ["quote_messages", "tick_files", "history_wide", "history_uploads", "landing_runs", "published_versions", "lake_files"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from bullion.operators import star
-from bullion.plans import audits, dashboards, streams, warehouse
+from bullion.plans import audits, dashboards, lake, streams, warehouse
 from bullion.plans import duckdb_audit_sql as A
+from bullion.plans import duckdb_lake_sql as L
 from bullion.plans import duckdb_sql as S
 from bullion.plans import duckdb_stream_sql as T
 from compare import assert_same_rows, duck_connection, rows_of_duck, rows_of_spark
@@ -31,6 +32,15 @@ CASES = {
     "observation_rejects": (warehouse.observation_rejects_job, S.OBSERVATION_REJECTS_SQL),
     "build_silver_from_wide": (warehouse.build_silver_from_wide_job, S.BUILD_SILVER_FROM_WIDE_SQL),
     "archive_history": (audits.archive_history_job, S.ARCHIVE_HISTORY_SQL),
+    "fact_price_in_dollars": (warehouse.fact_price_in_dollars, L.FACT_PRICE_IN_DOLLARS_SQL),
+    "compact_raw_zone": (lake.compact_raw_zone, L.COMPACT_RAW_ZONE_SQL),
+    "replay_topic_range_defaults": (lake.replay_topic_range_defaults, L.REPLAY_TOPIC_RANGE_DEFAULTS_SQL),
+    "quote_source_latency": (lake.quote_source_latency, L.QUOTE_SOURCE_LATENCY_SQL),
+    "silver_retention_report": (lake.silver_retention_report, L.SILVER_RETENTION_REPORT_SQL),
+    "warehouse_restore_point": (lake.warehouse_restore_point, L.WAREHOUSE_RESTORE_POINT_SQL),
+    "price_revisions": (lake.price_revisions, L.PRICE_REVISIONS_SQL),
+    "repair_observations": (lake.repair_observations, L.REPAIR_OBSERVATIONS_SQL),
+    "stream_weekly_rollup": (streams.stream_weekly_rollup, T.STREAM_WEEKLY_ROLLUP_SQL),
     "preview_ticks": (audits.preview_ticks, S.PREVIEW_TICKS_SQL),
     "current_price": (dashboards.current_price, S.CURRENT_PRICE_SQL),
     "price_trend": (dashboards.price_trend, S.PRICE_TREND_SQL),
