@@ -10,6 +10,7 @@ import sys
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -121,7 +122,7 @@ def test_a_lost_landed_file_stops_the_refresh_until_it_is_replayed(spark, small_
     counts = lambda: {r.object_name: r.n_rows for r in streams.refresh_warehouse(spark, small_dir, warehouse_root=root).collect()}
     first = counts()
     os.remove(sorted(glob.glob(f"{root}/zone/stream/kind=landed/*.json"))[0])
-    with pytest.raises(PySparkException):
+    with pytest.raises(Py4JJavaError, match="FILE_NOT_EXIST"):
         counts()
     streams.replay_topic_range(spark, small_dir, zone=f"{root}/zone")
     assert counts() == first
