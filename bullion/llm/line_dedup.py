@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from bullion.session import materialize
 
 WORDS = 5
-#: Places of the table of frequencies. Rows carry it by value, so it stays small.
-TABLE_SIZE = 1 << 12
+#: Places of the table of frequencies. Shingles that share a place add up, so it must be large enough for frequent ones to stand out.
+TABLE_SIZE = 1 << 18
+#: White space at the ends of a line, which doesn't count.
+SPACE = " \t\v\f\r"
 #: Words of 64 bits in the table that filters lines by content.
 BIT_WORDS = 1 << 16
 
@@ -24,9 +26,10 @@ BIT_WORDS = 1 << 16
 def read_lines(documents: DataFrame) -> DataFrame:
     """(row, doc_id, line_no, line, short, content) of every line that isn't blank.
 
-    content is the line's hash; short lines, of fewer than five words, have it without regard to white space.
+    content is the line's hash; short lines, of fewer than five words, have it without regard to white space, others but for their ends.
     """
     lines = documents.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.withColumn("line", F.trim("line", F.lit(SPACE)))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("short", ~F.col("line").rlike(r"^\s*(?:\S+\s+){4}\S"))
     words = F.regexp_replace(F.regexp_replace("line", r"^\s+|\s+$", ""), r"\s+", " ")
     return lines.withColumn("content", F.xxhash64(F.when(F.col("short"), words).otherwise(F.col("line"))))
@@ -45,7 +48,7 @@ def place_of(hashed: Column) -> Column:
 
 
 def rarity_table(lines: DataFrame) -> Column:
-    """Frequency of all shingles in logarithmic steps, below 128, by 12 bits of the shingle's hash."""
+    """Frequency of all shingles in logarithmic steps, below 128, by the first bits of the shingle's hash."""
     words = lines.select(F.split("line", " ").alias("words")).select("words", F.posexplode("words").alias("place", "word"))
     shingle = F.xxhash64(*(F.get("words", F.col("place") + k) for k in range(WORDS)))
     counted = words.where(F.col("place") <= F.size("words") - WORDS).groupBy(place_of(shingle).alias("place")).count()
@@ -58,7 +61,9 @@ def with_shingles(lines: DataFrame, rarity: Column) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (WORDS - 1), F.lit(1)))
     hashed = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, WORDS))))
     code = lambda x: F.shiftleft(F.get("rarity", place_of(x)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(x, 8))
-    return lines.withColumns({"words": words, "rarity": rarity}).withColumn("shingles", F.sort_array(F.transform(hashed, code))).drop("words", "rarity")
+    # The table is used once in the last step, so Spark puts it there as a constant instead of copying it into each row.
+    with_hashes = lines.withColumn("words", words).withColumns({"hashed": hashed, "rarity": rarity}).drop("words")
+    return with_hashes.withColumn("shingles", F.sort_array(F.transform("hashed", code))).drop("hashed", "rarity")
 
 
 def least_overlap(similarity: float, sizes: Column) -> Column:
@@ -126,21 +131,23 @@ def similar_contents(lines: DataFrame, similarity: float) -> DataFrame:
 def remove_similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Removes each line that is similar to one that appears earlier, in any document.
 
-    Earlier means a smaller doc_id (null first), then a smaller line number. Returns the columns
+    White space at the ends of a line doesn't count. Earlier means a smaller doc_id (null first), then a smaller line number. Returns the columns
     of `documents` with the text that is left, and n_lines and n_removed. Blank lines stay. A null
     text stays null. The documents have to come from a stored table,
     which gives its rows in the same order each time.
     """
-    rows = documents.drop("row", "removed", "n_lines", "n_removed").withColumn("row", F.monotonically_increasing_id())
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", "text", F.monotonically_increasing_id().alias("row"))
     lines = read_lines(rows)
     similar = similar_contents(lines.where("not short"), similarity).withColumn("similar", F.lit(True))
     copy = F.row_number().over(Window.partitionBy("content").orderBy("doc_id", "line_no", "row"))
     judged = lines.select("row", "doc_id", "line_no", "content").withColumn("copy", copy).join(similar, "content", "left")
     removed = judged.where("copy > 1 or similar").groupBy("row").agg(F.collect_set("line_no").alias("removed"))
     kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("removed", place))
-    return (
-        rows.join(removed, "row", "left")
-        .withColumns({"n_lines": F.size(F.split(F.coalesce("text", F.lit("")), "\n")), "n_removed": F.coalesce(F.size("removed"), F.lit(0))})
-        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .drop("row", "removed")
+    cut = rows.join(removed, "row", "left").select(
+        "document",
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"),
+        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
     )
+    others = [F.col("text") if c == "text" else F.col(f"document.`{c}`").alias(c) for c in documents.columns if c not in ("n_lines", "n_removed")]
+    return cut.select(*others, "n_lines", "n_removed")

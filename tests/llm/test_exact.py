@@ -216,3 +216,12 @@ def test_urls(spark):
     verdicts = host_reputation.filter_urls(worse, {}, often_bad).where("verdict = 'block'").select("host").distinct()
     assert [x["host"] for x in verdicts.collect()] == ["h3.org"]
     assert host_reputation.filter_urls(pages.limit(0), rules, F.lit(0)).count() == 0
+
+
+def test_line_ends_and_clashing_columns(spark):
+    line = "one two three four five six"
+    rows = [(1, line, 5, "a"), (2, f"{line}\r\n  {line} \nleft", 6, "b")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row int, removed string")
+    found = line_dedup.remove_similar_lines(documents).orderBy("doc_id")
+    assert found.columns == [*documents.columns, "n_lines", "n_removed"]
+    assert [tuple(x) for x in found.collect()] == [(1, line, 5, "a", 1, 0), (2, "left", 6, "b", 3, 2)]
