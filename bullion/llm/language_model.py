@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,14 +95,19 @@ def reseat(state: tuple[np.ndarray, np.ndarray], counts: np.ndarray, base: np.nd
     return np.where(taken, tables, state[0]), np.where(taken, weight, state[1])
 
 
-def word_chances(words: DataFrame, types: int) -> tuple[DataFrame, float]:
+def draws(sweep: int, batch: int) -> np.random.Generator:
+    """Random numbers of their own for each sweep, partition and batch, and the same ones if a task runs again."""
+    return np.random.default_rng((sweep, TaskContext.get().partitionId(), batch))
+
+
+def word_chances(words: DataFrame, types: int, sweep: int = 0) -> tuple[DataFrame, float]:
     """Adds each word's `chance` in the restaurant over the vocabulary, by its customers; and the chance of an unknown word."""
     level = 1 / (types + 1)
 
     def seat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for number, batch in enumerate(batches):
             customers = batch.column("customers").to_numpy()
-            random, base = np.random.default_rng(len(customers)), np.full(len(customers), level)
+            random, base = draws(sweep, number), np.full(len(customers), level)
             # Words are dealt by hash, so the other batches have about as many tables for each.
             state = seat(customers, base, np.full(len(customers), float(types)), random)
             for _ in range(4):
@@ -114,13 +120,13 @@ def word_chances(words: DataFrame, types: int) -> tuple[DataFrame, float]:
     return seated.select("word", "count", ((F.col("customers") - DISCOUNT * F.col("tables") + fresh) / total).alias("chance")), fresh / total
 
 
-def seat_pairs(pairs: DataFrame) -> DataFrame:
+def seat_pairs(pairs: DataFrame, sweep: int) -> DataFrame:
     """One sweep over pairs (context, word, count, tables, served, chance): the last number of tables, and the mean as `tables`."""
 
     def seat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for number, batch in enumerate(batches):
             count, tables, served, chance = (batch.column(c).to_numpy() for c in ("count", "tables", "served", "chance"))
-            random, others = np.random.default_rng(len(count)), np.maximum(served - tables, 0)
+            random, others = draws(sweep, number), np.maximum(served - tables, 0)
             state, mean = seat(count, chance, others, random), np.zeros(len(count))
             for _ in range(4):
                 state = reseat(state, count, chance, others, random)
@@ -142,14 +148,14 @@ def fit(documents: DataFrame, sweeps: int = 2) -> tuple[DataFrame, int, int, flo
     all_tokens, types = sums[0] or 0, sums[1]
     # A pair that occurs once has one table.
     repeated, customers, tables = pairs.where("count > 1").withColumn("tables", F.lit(1.0)), words, served
-    for _ in range(sweeps):
-        chances, _ = word_chances(customers, types)
-        repeated = materialize(seat_pairs(repeated.select("context", "word", "count", "tables").join(tables, "context").join(chances.select("word", "chance"), "word")))
+    for sweep in range(sweeps):
+        chances, _ = word_chances(customers, types, sweep)
+        repeated = materialize(seat_pairs(repeated.select("context", "word", "count", "tables").join(tables, "context").join(chances.select("word", "chance"), "word"), sweep))
         more = repeated.groupBy("word").agg(F.sum(F.col("last") - 1).alias("more"))
         customers = words.join(more, "word", "left").withColumn("customers", F.col("customers") + F.coalesce("more", F.lit(0)))
         more = repeated.groupBy("context").agg(F.sum(F.col("tables") - 1).alias("more"))
         tables = materialize(served.join(more, "context", "left").select("context", (F.col("served") + F.coalesce("more", F.lit(0.0))).alias("served")))
-    chances, unknown = word_chances(customers, types)
+    chances, unknown = word_chances(customers, types, sweeps)
 
     left = STRENGTH + DISCOUNT * F.col("served")
     of_words = chances.join(tables.withColumnRenamed("context", "word"), "word").select(
