@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-import re
 from array import array
 from collections.abc import Iterator
 from itertools import accumulate, chain
@@ -25,11 +24,8 @@ from pyspark.sql import DataFrame
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Ends before a space that follows a visible ASCII character. No match of SPLIT crosses these, nor looks past them.
-WORD_END = re.compile(r"(?<=[!-~])(?= )")
-
 LEAF_BYTES = 48
-CACHED_WORDS = 500_000
+CACHED_PIECES = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -120,37 +116,34 @@ class BytePairs:
         return b"".join([self.tokens[t] for t in tokens])
 
 
-class Words(dict):
-    """Token ids, the same as text, and their bytes for each word seen (a text's part between ends), up to a bound.
+class Pieces(dict):
+    """Token ids of each match of the split pattern, kept for those seen lately.
 
-    All are tuples, strings and bytes, which Python's garbage collector needn't visit again and again.
+    When CACHED_PIECES are new, they become the older half and the last older half goes, but
+    for the pieces that were met again. So frequent pieces stay and memory is bounded. Values are tuples of
+    shared integers, which are small and which Python's garbage collector needn't visit again and again.
     """
 
     def __init__(self, pairs: BytePairs):
         super().__init__()
         self.pairs = pairs
         self.split = regex.compile(SPLIT)
-        self.pieces: dict[str, tuple[int, ...]] = {}  # the same letters come with different marks around them
-
-    def __missing__(self, word: str) -> tuple[tuple[int, ...], str, bytes]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        tokens = tuple([t for piece in self.split.findall(word) for t in self.pieces.get(piece) or self.encode_piece(piece)])
-        found = self[word] = (tokens, ",".join(map(str, tokens)), self.pairs.decode(tokens))
-        return found
-
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        if len(self.pieces) >= CACHED_WORDS:
-            self.pieces.clear()
-        tokens = self.pieces[piece] = tuple(self.pairs.encode_piece(piece.encode()))
+        self.older: dict[str, tuple[int, ...]] = {}
+        self.names = {token: str(token) for token in pairs.tokens}
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        tokens = self.older.get(piece) or tuple(self.pairs.encode_piece(piece.encode()))
+        if len(piece) <= LEAF_BYTES:
+            if len(self) >= CACHED_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = tokens
         return tokens
 
-    def encode(self, text: str) -> tuple[tuple[int, ...], str, bytes]:
-        """The same for a whole text."""
-        if not text:
-            return (), "", b""
-        tokens, ids, decoded = zip(*map(self.__getitem__, WORD_END.split(text)))
-        return tuple(chain.from_iterable(tokens)), ",".join(ids), b"".join(decoded)
+    def encode(self, text: str) -> tuple[list[int], str, bytes]:
+        """Token ids of a whole text, the same as decimals joined by commas, and the bytes that they decode to."""
+        tokens = list(chain.from_iterable(map(self.__getitem__, self.split.findall(text))))
+        return tokens, ",".join(map(self.names.__getitem__, tokens)), self.pairs.decode(tokens)
 
 
 def encode(documents: DataFrame, vocabulary: str, keep_tokens: bool = False) -> DataFrame:
@@ -161,13 +154,13 @@ def encode(documents: DataFrame, vocabulary: str, keep_tokens: bool = False) ->
     ranks = read_ranks(vocabulary)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(BytePairs(ranks))
+        pieces = Pieces(BytePairs(ranks))
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
                 counts, ids, decoded, tokens = [], [], [], array("i")
                 for text in part.column("text"):
-                    found = words.encode(text.as_py() or "")
+                    found = pieces.encode(text.as_py() or "")
                     counts.append(len(found[0]))
                     ids.append(hashlib.sha256(found[1].encode()).hexdigest())
                     decoded.append(hashlib.sha256(found[2]).hexdigest())

@@ -117,14 +117,16 @@ def test_similar_lines_in_a_group_of_near_copies(spark):
     assert [x["n_removed"] == 1 for x in found] == expected
 
 
-def test_words_encode_as_their_text_does(vocabulary):
+def test_texts_encode_alike_when_old_pieces_are_dropped(vocabulary, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "CACHED_PIECES", 5)
     ranks = byte_pairs.read_ranks(vocabulary)
-    words = byte_pairs.Words(byte_pairs.BytePairs(ranks))
+    pieces = byte_pairs.Pieces(byte_pairs.BytePairs(ranks))
     expected = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
     choose = random.Random(4)
     for _ in range(3000):
         text = "".join(choose.choice(["a", "b's", "'s", "'", " ", "  ", "\n", "\t", ".", "1", "\u00e9", "\x1c", "\x85", "\u3000", " x"]) for _ in range(choose.randint(0, 14)))
-        assert list(words.encode(text)[0]) == expected.encode_ordinary(text)
+        assert pieces.encode(text) == (found := expected.encode_ordinary(text), ",".join(map(str, found)), text.encode())
+        assert len(pieces) <= 5 and len(pieces.older) <= 5
 
 
 def test_least_edits():
