@@ -4,8 +4,8 @@ Each block of vectors is an inverted index: for every dimension, the vectors wit
 same quantised component form a posting segment. A query takes the segments by
 descending impact (its own component times the segment's level), adding to a partial
 score for each vector. What the segments not yet taken can still add is bounded, so the
-search stops as soon as no other vector can reach the k-th best; the vectors that can
-are scored exactly.
+search stops as soon as few other vectors can reach the k-th best; those that can are
+scored exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16384
-LEVELS = 8
+LEVELS = 256
+ROUNDS = 8
 
 
 def integer_vectors(vectors: DataFrame, scale: int, *kept: str) -> DataFrame:
@@ -36,50 +37,55 @@ def blocks(rows: DataFrame, name: str, count: int) -> DataFrame:
 
 
 class ImpactIndex:
-    """Posting segments of one block, and for each dimension the largest and smallest component."""
+    """Posting segments of one block: for each dimension, the rows at each level."""
 
     def __init__(self, ids: np.ndarray, x: np.ndarray):
         self.ids, self.x = ids, x
-        self.width = max(int(np.abs(x).max(initial=1)) // (LEVELS // 2), 1)
-        level = x // self.width
-        self.segments = []
-        for dimension in range(x.shape[1]):
-            order = np.argsort(level[:, dimension], kind="stable")
-            values, starts = np.unique(level[order, dimension], return_index=True)
-            self.segments += [(dimension, int(v), rows) for v, rows in zip(values, np.split(order, starts[1:]))]
-        self.dimension = np.array([s[0] for s in self.segments], int)
-        self.level = np.array([s[1] for s in self.segments], np.int64)
+        self.width = 2 * int(np.abs(x).max(initial=0)) // LEVELS + 1
+        level = (x // self.width).T
+        order = np.argsort(level, axis=1, kind="stable")
+        self.rows, level = order.ravel(), np.take_along_axis(level, order, 1)
+        first = np.ones(level.shape, bool)
+        first[:, 1:] = level[:, 1:] != level[:, :-1]
+        self.start = np.flatnonzero(first)
+        self.size = np.diff(self.start, append=len(self.rows))
+        self.dimension, self.least = self.start // max(len(x), 1), level.ravel()[self.start] * self.width
 
     def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors with another id, ties to the smaller id."""
-        members = np.arange(len(self.ids))
-        if len(members) > k:
-            members = self.possible(query, self.ids == own, k)
-        members = members[self.ids[members] != own]
+        members = self.possible(query, self.ids == own, k)
         score = self.x[members] @ query
         best = np.lexsort((self.ids[members], -score))[:k]
         return self.ids[members][best], score[best]
 
-
     def possible(self, query: np.ndarray, barred: np.ndarray, k: int) -> np.ndarray:
-        """Rows that may be among the k best, by taking segments until the rest can't matter."""
-        # A component lies in [level * width, level * width + width), so impacts are known up to `slack`.
-        impact = query[self.dimension] * self.level * self.width
-        slack = int((np.abs(query) * (self.width - 1)).sum())
-        order = np.argsort(-np.abs(impact), kind="stable")
-        unread = np.bincount(self.dimension, minlength=len(query))
-        partial = np.where(barred, np.iinfo(np.int64).min // 2, 0)
-        step = len(order) // 4 + 1
-        for low in range(0, len(order), step):
-            for s in order[low : low + step]:
-                partial[self.segments[s][2]] += impact[s]
-                unread[self.dimension[s]] -= 1
-            following = order[low + step : low + step + 1]
-            # A vector has one component in each dimension, none of higher impact than the next segment's.
-            rest = int(np.abs(impact[following]).sum()) * np.count_nonzero(unread) + slack
-            kth = np.partition(partial, len(partial) - k)[len(partial) - k]
-            members = np.flatnonzero(partial >= kth - 2 * rest)
-            if len(members) <= 8 * k:
+        """Rows that may be among the k best, by taking segments until the rest can't matter.
+
+        The k rows that lead so far are scored exactly. Any other row needs to reach the last of them
+        with what it has, `slack` for rounding to levels, and the next segment's impact in each dimension not yet taken.
+        """
+        others = np.flatnonzero(~barred)
+        if len(others) <= k:
+            return others
+        weight = query[self.dimension]
+        slack = int(np.abs(query).sum()) * (self.width - 1)
+        impact = weight * self.least + np.minimum(weight, 0) * (self.width - 1)
+        highest = impact + np.abs(weight) * (self.width - 1)
+        order = np.argsort(-highest, kind="stable")
+        taken = np.cumsum(self.size[order])
+        cuts = np.searchsorted(taken, taken[-1] * np.arange(1, ROUNDS + 1) // ROUNDS) + 1
+        partial, unread = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(query))
+        for low, high in zip([0, *cuts], cuts):
+            segments = order[low:high]
+            size = self.size[segments]
+            rows = self.rows[np.repeat(self.start[segments] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            np.add.at(partial, rows, np.repeat(impact[segments], size))
+            unread -= np.bincount(rows, minlength=len(unread))
+            following = highest[order[high]] if high < len(order) else 0
+            most = partial[others] + unread[others] * following + slack
+            leaders = others[np.argpartition(-most, k - 1)[:k]]
+            members = others[most >= (self.x[leaders] @ query).min()]
+            if len(members) <= 2 * k:
                 break
         return members
 
@@ -87,7 +93,7 @@ class ImpactIndex:
 def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): the k best rows of `vectors` for each row of `queries`, both (vec_id, x).
 
-    Rows with the query's own id don't count; a vector shorter than the longest is filled up with zeros.
+    Rows with the query's own id don't count; of equal scores the smaller vec_id comes first; a vector shorter than the longest is filled up with zeros.
     Every block of queries meets every block of vectors, and only k rows per query and block go on.
     """
     size, asked = vectors.count(), queries.count()

@@ -64,6 +64,31 @@ def test_top_k(spark):
     assert topk_search.search(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_top_k_over_several_blocks_with_ties(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "BLOCK_ROWS", 50)
+    x = np.random.default_rng(2).integers(-3, 4, (240, 5))
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, x array<long>")
+    found = topk_search.search(vectors, vectors.where("vec_id % 3 = 0"), 7).orderBy("query_id", "rank").collect()
+    expected = []
+    for query in range(0, 240, 3):
+        best = sorted((-int(x[k] @ x[query]), k) for k in range(240) if k != query)[:7]
+        expected += [(query, rank, k, -score) for rank, (score, k) in enumerate(best, 1)]
+    assert [tuple(r) for r in found] == expected
+
+
+def test_the_index_leaves_most_vectors_out():
+    random = np.random.default_rng(3)
+    x = random.normal(size=(4000, 64))
+    x = np.floor(1024 * x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.int64)
+    index = topk_search.ImpactIndex(np.arange(4000), x)
+    for query in range(20):
+        members = index.possible(x[query], index.ids == query, 10)
+        score = x @ x[query]
+        score[query] = -(2**62)
+        assert set(np.argsort(-score, kind="stable")[:10]) <= set(members)
+        assert len(members) < 200
+
+
 def test_near_duplicate_classes(spark, documents, no_documents):
     found = {(x["doc_id"], x["class_id"], x["n_links"]) for x in shingle_join.near_duplicates(spark, documents).collect()}
     assert {(1, 1, 3), (2, 1, 3), (3, 1, 3), (8, 1, 3), (4, 4, 0), (5, 5, 0), (6, 6, 0), (7, 7, 1), (9, 9, 0), (None, None, 0)} <= found
