@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bullion.functions.text import iso_instant
+from bullion.functions.quotes import JSON_OPTIONS
+from bullion.functions.text import NUMBER_TEXT, iso_instant, utc_date
 from bullion.sources.topic import RECORD_KEY, classify_records, payload_text
 
 # Offsets per window range in the partition audit.
@@ -56,6 +57,61 @@ def timed_records(messages: DataFrame) -> DataFrame:
     return quotes.where(F.col("quoted_at").isNotNull()).distinct()
 
 
+def field_types(payload: Column | str) -> Column:
+    """Distinct (field, json_type) of the names at the top level of a JSON object.
+
+    Values are read with their types. That fails where an object inside a value repeats a
+    name; the types of such a payload are told by the text of its values instead, so a
+    number in quotes counts as a number there.
+    """
+    typed = F.map_entries(F.from_json(payload, "map<string,variant>", JSON_OPTIONS))
+    plain = F.map_entries(F.from_json(payload, "map<string,string>", JSON_OPTIONS))
+
+    def of_value(entry: Column) -> Column:
+        kind = F.schema_of_variant(entry["value"])
+        json_type = (
+            F.when(kind.isNull() | (kind == "VOID"), "null")
+            .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+            .when(kind.startswith("OBJECT"), "object")
+            .when(kind.startswith("ARRAY"), "array")
+            .otherwise("number")
+        )
+        return F.struct(entry["key"].alias("field"), json_type.alias("json_type"))
+
+    def of_text(entry: Column) -> Column:
+        text = entry["value"]
+        json_type = (
+            F.when(text.isNull(), "null")
+            .when(text.startswith("{"), "object")
+            .when(text.startswith("["), "array")
+            .when(text.isin("true", "false"), "boolean")
+            .when(text.rlike(NUMBER_TEXT), "number")
+            .otherwise("string")
+        )
+        return F.struct(entry["key"].alias("field"), json_type.alias("json_type"))
+
+    return F.array_distinct(F.coalesce(F.transform(typed, of_value), F.transform(plain, of_text)))
+
+
+def payload_field_drift(messages: DataFrame) -> DataFrame:
+    """Fields of the quote objects per arrival day and JSON type, with their share of the day's records.
+
+    A quote service that renames a field or sends it in another type shows up as a new row,
+    before jobs that read the field return NULL. A name counts once per record and type.
+    """
+    checked = classify_records(messages.select(*RECORD_KEY, "msg_ts", "value")).where("is_quote")
+    records = checked.select(*RECORD_KEY, utc_date("msg_ts").alias("arrival_date"), F.array_sort(field_types("payload")).alias("fields")).distinct()
+    # A struct of NULLs in each record's list counts the records of the day.
+    every_record = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
+    counted = (
+        records.select("arrival_date", F.inline(F.concat("fields", every_record)))
+        .groupBy("arrival_date", "field", "json_type")
+        .agg(F.count("*").alias("n_records"))
+    )
+    day = F.max(F.when(F.col("field").isNull(), F.col("n_records"))).over(Window.partitionBy("arrival_date"))
+    return counted.withColumn("share", F.col("n_records") / day).where("field is not null")
+
+
 def delay_micros() -> Column:
     return F.unix_micros("msg_ts") - F.unix_micros("quoted_at")
 

@@ -120,6 +120,11 @@ def tick_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.tick_file_audit(inputs.load_table(spark, data_dir, "tick_files"))
 
 
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the topic's quotes carry per arrival day, and in which JSON types."""
+    return topic_audit.payload_field_drift(_messages(spark, data_dir))
+
+
 def preview_ticks(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` tick files by path; fails when any tick file is corrupt."""
     return history_audit.preview(inputs.file_ticks(spark, data_dir), n, [F.col("path").asc()])

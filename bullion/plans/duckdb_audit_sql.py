@@ -179,3 +179,18 @@ CURRENCY_CODE_ANOMALIES_SQL = _with(
 FROM silver GROUP BY currency
 HAVING currency IS NULL OR NOT regexp_matches(currency, '^[A-Z]{3}$')""",
 )
+
+PAYLOAD_FIELD_DRIFT_SQL = _with(
+    _STREAM_TICK_CTES,
+    """, quotes AS (
+    SELECT msg_partition, msg_offset, CAST(msg_ts AT TIME ZONE 'UTC' AS DATE) AS arrival_date, t FROM topic_checked WHERE is_quote
+), fields AS (
+    SELECT DISTINCT msg_partition, msg_offset, arrival_date, key AS field,
+           CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+    FROM quotes, json_each(quotes.t)
+)
+SELECT arrival_date, field, json_type, count(*) AS n_records,
+       count(*) / (SELECT count(*) FROM quotes q WHERE q.arrival_date IS NOT DISTINCT FROM f.arrival_date) AS share
+FROM fields f GROUP BY arrival_date, field, json_type""",
+)

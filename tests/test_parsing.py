@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bullion.functions.quotes import is_one_object, parse_quote, quote_currency, quote_price, quote_time_text
 from bullion.functions.text import iso_instant, leading_date, strict_double
+from bullion.operators.topic_audit import payload_field_drift
 
 
 def _one_column(spark, values, expr):
@@ -99,3 +100,21 @@ def test_document_parser_agrees_with_the_column_check(spark):
     got = {r.i: (r._one_object, r._quote.price if r._quote else None) for r in parse_documents(df, "s").collect()}
     assert [got[i][0] for i in range(len(docs))] == [True] * 5 + [False] * 13
     assert got[0][1] == "1.5" and got[3][1] == "2"
+
+
+def test_field_drift_tells_types_and_counts_records_once(spark):
+    day, next_day = datetime(2024, 4, 1, 23, 59, tzinfo=timezone.utc), datetime(2024, 4, 2, tzinfo=timezone.utc)
+    payloads = [  # Made up for the test: repeated names, escapes, bare NaN, nested repeats and text that is no object.
+        (1, day, '{"price": 1.5, "price": "1.5", "price": 2, "\\u0061": null}'),
+        (1, day, '{"price": 1.5, "price": "1.5", "price": 2, "\\u0061": null}'),
+        (2, day, ' {"a": {"z": [1]}, "price": NaN} '),
+        (3, day, "{}"),
+        (4, day, "[1]"),
+        (5, next_day, '{"A": {"z": 1, "z": 2}, "ok": true, "list": []}'),
+    ]
+    rows = spark.createDataFrame([(0, o, t, bytearray(v.encode())) for o, t, v in payloads], "msg_partition int, msg_offset long, msg_ts timestamp, value binary")
+    found = {tuple(r)[1:3]: (r["arrival_date"].day, r["n_records"], round(r["share"], 3)) for r in payload_field_drift(rows).collect()}
+    assert found == {
+        ("price", "number"): (1, 2, 0.667), ("price", "string"): (1, 1, 0.333), ("a", "null"): (1, 1, 0.333), ("a", "object"): (1, 1, 0.333),
+        ("A", "object"): (2, 1, 1.0), ("ok", "boolean"): (2, 1, 1.0), ("list", "array"): (2, 1, 1.0),
+    }

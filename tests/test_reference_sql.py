@@ -78,6 +78,7 @@ CASES = {
     "resent_payloads": (audits.resent_payloads, A.RESENT_PAYLOADS_SQL),
     "late_arrivals": (audits.late_arrivals, A.LATE_ARRIVALS_SQL),
     "partition_offset_summary": (audits.partition_offset_summary, A.PARTITION_OFFSET_SUMMARY_SQL),
+    "payload_field_drift": (audits.payload_field_drift, A.PAYLOAD_FIELD_DRIFT_SQL),
     "tick_file_audit": (audits.tick_file_audit, A.TICK_FILE_AUDIT_SQL),
     "silver_partition_counts": (audits.silver_partition_counts, A.SILVER_PARTITION_COUNTS_SQL),
     "feed_overlap": (audits.feed_overlap, A.FEED_OVERLAP_SQL),
