@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bullion.functions.stamps import DEFAULT_RUN_TS
-from bullion.operators import history_audit, silver_checks, topic_audit
+from bullion.operators import harmonize, history_audit, silver_checks, topic_audit
 from bullion.plans import inputs
-from bullion.session import fresh_path
+from bullion.session import fresh_path, materialize
 from bullion.sources import sinks
 from bullion.sources.history import cast_if_present, name_date_column, prepare_history, type_wide_history
 from bullion.sources.topic import quarantine_records
@@ -51,6 +51,18 @@ def prepare_history_job(
     return sinks.replace_history_csv(prepare_history_rows(spark, data_dir, price_col), path)
 
 
+def harmonize_history(spark: SparkSession, data_dir: str, raw_path: str | None = None) -> DataFrame:
+    """Merge the wide export and all uploads into one dollar history without their steady deviations.
+
+    The series also replaces the prepared history in the raw-zone folder ``raw_path``, from which silver can be built.
+    """
+    prices = harmonize.source_prices(_wide(spark, data_dir), inputs.history_rows(spark, data_dir))
+    series = materialize(harmonize.harmonize(prices))
+    prepared = series.select("event_date", "gold_price", F.lit("harmonized").alias("source"), F.lit("batch").alias("ingestion_type"))
+    sinks.replace_history_csv(prepared, raw_path or fresh_path(spark, "raw", "harmonized"))
+    return series
+
+
 def preview_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` prepared history rows by date, then price (NULLs last)."""
     rows = prepare_history_rows(spark, data_dir)
