@@ -32,9 +32,17 @@ from bullion.streaming.publish import append_to_topic_folder, encode_ticks, land
 from bullion.streaming.sources import read_tick_file_dump, read_topic_dump
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A pattern for the Parquet table ``name`` of a data folder, be it one file or a folder of part files.
+
+    A stream reads a folder or a pattern, but not a single file by its plain path.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic dump of a data folder as a stream of records."""
-    return read_topic_dump(spark, data_dir, "quote_messages.parquet", max_files_per_trigger)
+    return read_topic_dump(spark, table_files(data_dir, "quote_messages"), max_files_per_trigger=max_files_per_trigger)
 
 
 def land_quote_stream(
@@ -166,7 +174,7 @@ def stream_fact_append(spark: SparkSession, data_dir: str, root: str | None = No
 def stream_tick_file_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Parse raw-zone tick files incrementally, each once; return what was ingested."""
     root = root or fresh_path(spark, "tick_ingest")
-    files = read_tick_file_dump(spark, data_dir, "tick_files.parquet")
+    files = read_tick_file_dump(spark, table_files(data_dir, "tick_files"))
     parsed = parse_tick_files(files, keep=("landed_at",))
     continuous.append_rows(parsed, f"{root}/ticks", f"{root}/_checkpoint")
     return spark.read.schema(

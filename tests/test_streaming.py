@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from bullion.functions.quotes import parse_quote, quote_currency, quote_price, quote_time_text
 from bullion.operators import refine
-from bullion.plans import audits, inputs, warehouse
+from bullion.plans import audits, inputs, streams, warehouse
 from bullion.plans.warehouse import read_silver
 from bullion.streaming import continuous, landing
 from bullion.streaming.publish import encode_ticks
-from bullion.streaming.sources import read_topic_dump
+from bullion.streaming.sources import TOPIC_SCHEMA, read_topic_dump
 from compare import assert_same_rows, rows_of_spark
 
 
@@ -136,3 +137,28 @@ def test_legacy_landing_writes_one_indented_file_per_record(spark, small_dir, sc
     with open(os.path.join(root, names[0])) as f:
         text = f.read()
     assert text.startswith("{\n    ") and isinstance(json.loads(text), dict)
+
+
+@pytest.fixture()
+def table_of_parts(spark, scratch_dir):
+    """A data folder whose topic table is a folder of two part files, with quotes made up for the test."""
+    quotes = [(0, 10.0, "2024-03-04T08:00:00Z"), (1, 14.0, "2024-03-04T08:30:00Z"), (2, 18.0, "2024-03-06T09:00:00Z")]
+    rows = [(n, 0, datetime(2024, 3, 6, 10), "gold", bytearray(f'{{"price": {price}, "currency": "USD", "updatedAt": "{time}"}}', "utf-8")) for n, price, time in quotes]
+    records = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    records.where("msg_offset < 2").coalesce(1).write.parquet(f"{scratch_dir}/quote_messages.parquet")
+    records.where("msg_offset = 2").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/quote_messages.parquet")
+    return scratch_dir
+
+
+VIEWS_OF_PARTS = {
+    "stream_daily_stats": [("USD", date(2024, 3, 4), 2, 12.0, 10.0, 14.0), ("USD", date(2024, 3, 6), 1, 18.0, 18.0, 18.0)],
+}
+
+
+@pytest.mark.parametrize("name", VIEWS_OF_PARTS)
+def test_live_views_read_a_table_of_several_files(spark, table_of_parts, name):
+    assert sorted(tuple(row) for row in getattr(streams, name)(spark, table_of_parts).collect()) == VIEWS_OF_PARTS[name]
+
+
+def test_landing_reads_a_table_of_several_files(spark, table_of_parts):
+    assert streams.land_quote_stream(spark, table_of_parts).count() == 3
