@@ -152,6 +152,10 @@ def table_of_parts(spark, scratch_dir):
 
 VIEWS_OF_PARTS = {
     "stream_daily_stats": [("USD", date(2024, 3, 4), 2, 12.0, 10.0, 14.0), ("USD", date(2024, 3, 6), 1, 18.0, 18.0, 18.0)],
+    "stream_hourly_ohlc": [
+        ("USD", datetime(2024, 3, 4, 8), datetime(2024, 3, 4, 9), 10.0, 14.0, 10.0, 14.0, 2),
+        ("USD", datetime(2024, 3, 6, 9), datetime(2024, 3, 6, 10), 18.0, 18.0, 18.0, 18.0, 1),
+    ],
 }
 
 
