@@ -156,6 +156,7 @@ VIEWS_OF_PARTS = {
         ("USD", datetime(2024, 3, 4, 8), datetime(2024, 3, 4, 9), 10.0, 14.0, 10.0, 14.0, 2),
         ("USD", datetime(2024, 3, 6, 9), datetime(2024, 3, 6, 10), 18.0, 18.0, 18.0, 18.0, 1),
     ],
+    "stream_latest_price": [("USD", datetime(2024, 3, 6, 9), 18.0, 0, 2)],
 }
 
 
