@@ -157,6 +157,7 @@ VIEWS_OF_PARTS = {
         ("USD", datetime(2024, 3, 6, 9), datetime(2024, 3, 6, 10), 18.0, 18.0, 18.0, 18.0, 1),
     ],
     "stream_latest_price": [("USD", datetime(2024, 3, 6, 9), 18.0, 0, 2)],
+    "stream_lateness_monitor": [(datetime(2024, 3, 6, 10), 3, 0, 3, 2, 180000)],
 }
 
 
