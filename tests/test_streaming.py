@@ -158,6 +158,7 @@ VIEWS_OF_PARTS = {
     ],
     "stream_latest_price": [("USD", datetime(2024, 3, 6, 9), 18.0, 0, 2)],
     "stream_lateness_monitor": [(datetime(2024, 3, 6, 10), 3, 0, 3, 2, 180000)],
+    "stream_weekly_rollup": [("USD", date(2024, 3, 4), 12.0, 18.0, 14.0)],
 }
 
 
