@@ -19,16 +19,21 @@ def offset_bucket(offset: Column | str, size: int) -> Column:
 def missing_ranges(messages: DataFrame, runs: DataFrame, files: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
     """Where a replay must start in each topic partition, and when it may end, to bring back all that the raw zone lacks.
 
-    A record is held if a landing run covers its offset and that run's file is still there. Ranges and records
-    meet by partition and offset bucket, so a partition with a large share of all records is worked on in pieces.
+    A record is held if a landing run covers its offset and that run's file is still there. That is so when one of the runs
+    that start at or before the record reaches beyond it: a running maximum within the offset's bucket, and one over the
+    buckets before it. So records and runs are read once in offset order, however many there are.
     """
     held = runs.where("from_offset < until_offset").join(files.select(F.col("path").alias("file_path")), "file_path", "left_semi")
-    held = held.select("msg_partition", "from_offset", "until_offset").distinct()
-    buckets = F.sequence(offset_bucket("from_offset", offset_range), offset_bucket(F.col("until_offset") - 1, offset_range))
-    held = held.withColumn("bucket", F.explode(buckets)).alias("held")
-    records = messages.select(*RECORD_KEY, "msg_ts").withColumn("bucket", offset_bucket("msg_offset", offset_range)).alias("record")
-    covered = F.expr("record.msg_partition = held.msg_partition and record.bucket = held.bucket and msg_offset >= from_offset and msg_offset < until_offset")
-    missing = records.join(held, covered, "left_anti").groupBy("msg_partition").agg(F.min("msg_offset").alias("start_offset"), F.max("msg_ts").alias("last"))
+    held = held.select("msg_partition", F.col("from_offset").alias("place"), "until_offset", F.lit(None).cast("timestamp").alias("msg_ts"))
+    records = messages.select("msg_partition", F.col("msg_offset").alias("place"), F.lit(None).cast("bigint").alias("until_offset"), "msg_ts")
+    line = records.unionByName(held).withColumn("bucket", offset_bucket("place", offset_range))
+    # All rows at an offset count for each other, so a run holds the record that it starts with.
+    so_far = Window.partitionBy("msg_partition", "bucket").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    within = line.withColumn("within", F.max("until_offset").over(so_far)).where("until_offset is null and (within is null or within <= place)")
+    earlier = Window.partitionBy("msg_partition").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = line.groupBy("msg_partition", "bucket").agg(F.max("until_offset").alias("reach")).withColumn("before", F.max("reach").over(earlier)).drop("reach")
+    missing = within.join(before, ["msg_partition", "bucket"], "left").where("before is null or before <= place")
+    missing = missing.groupBy("msg_partition").agg(F.min("place").alias("start_offset"), F.max("msg_ts").alias("last"))
     # One row per topic partition is left, so the latest of all is found in one place.
     end = F.max("last").over(Window.partitionBy(F.lit(0))) + F.expr("interval 1 microsecond")
     return missing.select("msg_partition", "start_offset", end.alias("end_time"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bullion.operators import star
+from bullion.operators import lake_audit, star
 from bullion.plans import dashboards, inputs, warehouse
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
@@ -39,6 +39,16 @@ def test_fact_is_a_projection_of_staging(spark, small_dir):
     assert "Join" not in _plan(star.star_prices(stg))
 
 
+def test_missing_records_are_found_without_comparing_each_with_each_run(spark):
+    records = spark.range(40).selectExpr("id as msg_offset", "0 as msg_partition", "timestamp_seconds(id) as msg_ts")
+    runs = [(0, 0, 25, "long"), (0, 3, 5, "short"), (0, 25, 30, "lost"), (0, 31, 40, "last")]
+    runs = spark.createDataFrame(runs, "msg_partition int, from_offset long, until_offset long, file_path string")
+    files = spark.createDataFrame([("long",), ("short",), ("last",)], "path string")
+    found = lake_audit.missing_ranges(records, runs, files, offset_range=10)
+    assert [(row.msg_partition, row.start_offset, row.end_time.timestamp()) for row in found.collect()] == [(0, 25, 30.000001)]
+    assert not [line for line in _plan(found).splitlines() if "Join" in line and "<" in line]
+
+
 def test_merge_adds_only_new_rows_and_is_idempotent(spark, small_dir, scratch_dir):
     import os
 
