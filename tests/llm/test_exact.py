@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
+import pathlib
 import random
 
 import numpy as np
@@ -11,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from bullion.llm import byte_pairs, decontaminate, host_reputation, language_model, line_dedup, repeated_bytes, shingle_join, topk_search
+from bullion.session import shared_root
 
 
 def test_byte_pairs_equal_the_reference_encoder(vocabulary):
@@ -219,6 +222,34 @@ def test_rare_words_and_their_pairs(spark):
     assert found[1000] > found[1001] + 5 and found[1001] > found[1002]
 
 
+def zipf_texts(spark, rows, size, types):
+    choose, words = random.Random(8), [f"w{k}" for k in range(types)]
+    weights = list(itertools.accumulate(1 / (k + 1) for k in range(types)))
+    return spark.createDataFrame([(k, " ".join(choose.choices(words, cum_weights=weights, k=size))) for k in range(rows)], "doc_id long, text string")
+
+
+def test_scores_do_not_depend_on_which_words_are_frequent(spark, monkeypatch):
+    documents = zipf_texts(spark, 60, 300, 2000)
+    score = lambda: {x["doc_id"]: x for x in language_model.score(spark, documents, F.col("doc_id") % 6 == 0).collect()}
+    expected = score()
+    for known, pairs in ((language_model.KNOWN_SHARE, 1.0), (1e-3, 1.0), (1e-3, 1e-3)):
+        monkeypatch.setattr(language_model, "KNOWN_SHARE", known)
+        monkeypatch.setattr(language_model, "PAIR_SHARE", pairs)
+        found = score()
+        for doc_id, x in expected.items():
+            assert (found[doc_id]["n_tokens"], found[doc_id]["n_known"]) == (x["n_tokens"], x["n_known"])
+            assert math.isclose(found[doc_id]["base_score"], x["base_score"], rel_tol=1e-9)
+            assert math.isclose(found[doc_id]["score"], x["score"], rel_tol=0.02)
+
+
+def test_pairs_of_words_are_stored_in_less_room_than_the_texts(spark):
+    files = lambda: {path: path.stat().st_size for path in pathlib.Path(shared_root(spark).removeprefix("file:")).rglob("*") if path.is_file()}
+    documents, before = zipf_texts(spark, 500, 2000, 50_000), files()
+    language_model.score(spark, documents, F.lit(False)).count()
+    size = documents.agg(F.sum(F.length("text"))).first()[0]
+    assert 0 < sum(x for path, x in files().items() if path not in before) < size
+
+
 def test_an_unknown_word_has_one_share(spark):
     words = spark.createDataFrame([(k, k, 1 + k % 5) for k in range(1, 1001)], "word long, count long, customers long")
     chances, unknown = language_model.word_chances(words, 1000)
