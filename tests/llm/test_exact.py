@@ -250,6 +250,18 @@ def test_pairs_of_words_are_stored_in_less_room_than_the_texts(spark):
     assert 0 < sum(x for path, x in files().items() if path not in before) < size
 
 
+def test_frequent_words_are_found_by_the_first_bits_of_their_hashes():
+    random_hashes = np.random.default_rng(5).integers(0, 1 << 64, 3000, np.uint64)
+    # Neighbours of one hash share their first bits.
+    hashes = np.unique(np.concatenate([np.array([0, 1, (1 << 64) - 1], np.uint64), random_hashes[:1000], random_hashes[0] + np.arange(20, dtype=np.uint64)]))
+    for known in (hashes, hashes[:1], hashes[-2:]):
+        numbers = np.arange(len(known), dtype=np.uint64)[::-1]
+        vocabulary = language_model.Vocabulary(known, language_model.starts(known), numbers, np.ones(len(known)), np.zeros(0, np.uint64))
+        by_hash = dict(zip(known.tolist(), numbers.tolist()))
+        keys = np.concatenate([hashes, random_hashes])
+        assert vocabulary.codes(keys).tolist() == [by_hash.get(x, x >> 2 | 1 << 63) for x in keys.tolist()]
+
+
 def test_an_unknown_word_has_one_share(spark):
     words = spark.createDataFrame([(k, k, 1 + k % 5) for k in range(1, 1001)], "word long, count long, customers long")
     chances, unknown = language_model.word_chances(words, 1000)
