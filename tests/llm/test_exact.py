@@ -297,12 +297,10 @@ def test_line_ends_and_clashing_columns(spark):
     assert [tuple(x) for x in found.collect()] == [(1, line, 5, "a", 1, 0), (2, "left", 6, "b", 3, 2)]
 
 
-def test_only_lines_with_a_common_shingle_are_compared(spark):
+def test_similar_lines_among_others_and_with_repeated_words(spark):
     choose = random.Random(3)
     lines = [" ".join(f"word{choose.randrange(10**6)}" for _ in range(40)) for _ in range(30)]
-    near = lines[0].replace(" ", " more ", 1)
     repeated = " ".join(["one two three four five six"] * 9)
-    rows = [*enumerate([*lines, near, repeated, repeated + " seven"])]
-    read = line_dedup.read_lines(spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.col("doc_id")))
-    contents = line_dedup.contents_with_common_shingles(read, 0.8)
-    assert {x["doc_id"] for x in read.join(contents, "content").collect()} == {0, 30, 31, 32}
+    rows = [*enumerate([*lines, lines[0].replace(" ", " more ", 1), repeated, repeated + " seven"])]
+    found = line_dedup.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {x["doc_id"] for x in found.where("n_removed = 1").collect()} == {30, 32}
